@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from likewise.functions.hashing import hash_coefficients, hashed_id, md5_prefix_int, plane_weight
 from likewise.operators.matrix import ITEM, USER, set_sizes
-from likewise.operators.minhash import shared_counts
+from likewise.operators.minhash import lsh_bands, lsh_candidates, minhash_signatures, shared_counts
 
 
 def hyperplane_signatures(inter: DataFrame, bits: int = 20, seed: int = 5) -> DataFrame:
@@ -109,13 +109,34 @@ def cosine_of(n_common: str = "n_common") -> F.Column:
     return F.col(n_common) / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
 
 
-def cosine_similar_items(inter: DataFrame, threshold: float = 0.5, bits: int = 20,
-                         permutations: int = 18, beam: int = 150, seed: int = 5) -> DataFrame:
-    """Item pairs at cosine >= threshold via hyperplane signatures and sorted search.
+def min_jaccard_for_cosine(threshold: float) -> float:
+    """Smallest Jaccard of two sets whose cosine is at least ``threshold``.
+
+    With sizes n_a <= n_b, r = sqrt(n_a / n_b) >= t and c >= t * sqrt(n_a n_b),
+    J = t r / (r^2 + 1 - t r) grows with r, so the minimum is at r = t:
+    J_min = t^2 / (1 + t^2 - t^2) = t^2.
+    """
+    return threshold * threshold
 
-    Every returned pair is exact; recall depends on ``bits``, ``permutations``
-    and ``beam``. Returns (id_a, id_b, similarity).
+
+def cosine_similar_items(inter: DataFrame, threshold: float = 0.5, method: str = "minhash",
+                         num_hashes: int = 300, rows_per_band: int = 2, bits: int = 20,
+                         permutations: int = 18, beam: int = 150, seed: int = 5) -> DataFrame:
+    """Item pairs at cosine >= threshold, every returned pair verified exactly.
+
+    ``minhash`` (default): every pair at cosine >= t has Jaccard >= t^2, so
+    min-wise signatures banded in rows of ``rows_per_band`` catch such a pair
+    unless no band collides, probability at most (1 - t^(2r))^bands
+    (6.3e-5 for t = 0.5 and 150 bands of 2). ``hyperplane``: random-hyperplane
+    bits searched by sorting under ``permutations`` bit orders within ``beam``
+    places; its recall falls as the catalogue grows for a fixed beam.
+    Returns (id_a, id_b, similarity).
     """
-    sig = hyperplane_signatures(inter, bits, seed)
-    cand = sorted_neighbour_candidates(sig, permutations, beam, seed, bits)
+    if method == "minhash":
+        cand = lsh_candidates(lsh_bands(minhash_signatures(inter, num_hashes, seed), rows_per_band))
+    elif method == "hyperplane":
+        sig = hyperplane_signatures(inter, bits, seed)
+        cand = sorted_neighbour_candidates(sig, permutations, beam, seed, bits)
+    else:
+        raise ValueError("method must be 'minhash' or 'hyperplane'")
     return verify_cosine(cand, inter, threshold).select("id_a", "id_b", "similarity")

@@ -204,8 +204,8 @@ def exact_cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cosine_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item pairs with cosine >= 0.5 by hyperplane signatures and sorted search, verified."""
-    return C.cosine_similar_items(rating_interactions(spark, tables_dir), COSINE_THRESHOLD, 20, 18, 150)
+    """Item pairs with cosine >= 0.5 over rater sets, found by min-wise LSH and verified exactly."""
+    return C.cosine_similar_items(rating_interactions(spark, tables_dir), COSINE_THRESHOLD)
 
 
 def run_cosine_similar_items(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
@@ -224,5 +224,5 @@ def cosine_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cosine_similar_items_from_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Item pairs with viewer-vector cosine >= 0.5 in the viewing log (sorted search, verified)."""
-    return C.cosine_similar_items(view_interactions(spark, tables_dir), COSINE_THRESHOLD, 20, 18, 150)
+    """Item pairs with viewer-vector cosine >= 0.5 in the viewing log (min-wise LSH, verified)."""
+    return C.cosine_similar_items(view_interactions(spark, tables_dir), COSINE_THRESHOLD)
