@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from likewise.functions.hashing import hash_coefficients, hashed_id, md5_prefix_int, plane_weight
 from likewise.operators.matrix import ITEM, USER, set_sizes
 from likewise.operators.minhash import lsh_bands, lsh_candidates, minhash_signatures, shared_counts
+from likewise.session import materialize
 
 
 def hyperplane_signatures(inter: DataFrame, bits: int = 20, seed: int = 5) -> DataFrame:
@@ -132,10 +133,11 @@ def cosine_similar_items(inter: DataFrame, threshold: float = 0.5, method: str =
     places; its recall falls as the catalogue grows for a fixed beam.
     Returns (id_a, id_b, similarity).
     """
+    inter = materialize(inter)
     if method == "minhash":
-        cand = lsh_candidates(lsh_bands(minhash_signatures(inter, num_hashes, seed), rows_per_band))
+        cand = lsh_candidates(materialize(lsh_bands(minhash_signatures(inter, num_hashes, seed), rows_per_band)))
     elif method == "hyperplane":
-        sig = hyperplane_signatures(inter, bits, seed)
+        sig = materialize(hyperplane_signatures(inter, bits, seed))
         cand = sorted_neighbour_candidates(sig, permutations, beam, seed, bits)
     else:
         raise ValueError("method must be 'minhash' or 'hyperplane'")

@@ -1,31 +1,83 @@
 """Set similarity: min-wise hashing, banded LSH, exact Jaccard.
 
-Signatures are a single wide aggregate: per item and hash function the least
-h_k(x(user)). ``min`` is idempotent, so repeated rows need no prior
-de-duplication and each partition pre-aggregates before the shuffle; a hot
-item costs one partial row per partition, not one task.
+A signature holds, per item and hash function, the least h_k(x(user)).
+``min`` is idempotent, so repeated rows need no prior de-duplication, and
+each task pre-aggregates its rows before the shuffle; a hot item costs one
+partial row per task, not one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likewise.functions.hashing import hash_coefficients, hashed_id, min_hash
+from likewise.functions.hashing import PRIME, hash_coefficients, hashed_id
 from likewise.operators.matrix import ITEM, USER, set_sizes
 from likewise.operators.pairs import member_pairs
+from likewise.session import materialize
+
+SIGNATURE_SCHEMA = "item_id bigint, signature array<bigint>"
+
+
+def _min_per_item(items: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row-wise minimum of ``values`` (n x K) per distinct item."""
+    order = np.argsort(items, kind="stable")
+    items, values = items[order], values[order]
+    uniq, starts = np.unique(items, return_index=True)
+    return uniq, np.minimum.reduceat(values, starts, axis=0)
+
+
+def _signature_frame(items: np.ndarray, mins: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({ITEM: items, "signature": list(mins)})
+
+
+def _partial_signatures(coeffs: np.ndarray):
+    """mapInPandas step: per task, the signature of every item over that task's rows."""
+    a, b = coeffs[:, 0], coeffs[:, 1]
+
+    def run(batches):
+        items_acc, mins_acc = [], []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf["_x"].to_numpy(dtype=np.int64)
+            hashed = (np.multiply.outer(x, a) + b) % PRIME
+            items, mins = _min_per_item(pdf[ITEM].to_numpy(dtype=np.int64), hashed)
+            items_acc.append(items)
+            mins_acc.append(mins)
+        if items_acc:
+            yield _signature_frame(*_min_per_item(np.concatenate(items_acc), np.concatenate(mins_acc)))
+    return run
+
+
+def _merge_partials(batches):
+    """mapInPandas step: element-wise minimum of the partial signatures of each item."""
+    items_acc, mins_acc = [], []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        items_acc.append(pdf[ITEM].to_numpy(dtype=np.int64))
+        mins_acc.append(np.stack(pdf["signature"].to_numpy()).astype(np.int64))
+    if items_acc:
+        yield _signature_frame(*_min_per_item(np.concatenate(items_acc), np.concatenate(mins_acc)))
 
 
 def minhash_signatures(inter: DataFrame, num_hashes: int = 300, seed: int = 5,
                        item: str = ITEM, user: str = USER) -> DataFrame:
-    """(item_id, signature): element k is the least h_k(x) over the item's users."""
-    coeffs = hash_coefficients(num_hashes, seed)
+    """(item_id, signature): element k is the least h_k(x) over the item's users.
+
+    x(user) is computed in the JVM. Each task then evaluates all hash
+    functions on its rows as one vectorised (rows x hashes) matrix and keeps
+    one partial signature per item (a map-side combine); partials are
+    hash-partitioned by item and merged by element-wise minimum. A hot item
+    therefore costs at most one partial row per input task.
+    """
+    coeffs = np.array(hash_coefficients(num_hashes, seed), dtype=np.int64)
     x = inter.select(F.col(item).alias(ITEM), hashed_id(F.col(user)).alias("_x"))
-    # Hash values are projected first, so the aggregate holds plain column
-    # minima and its generated code stays within the JVM's method size limit.
-    hashed = x.select(ITEM, *[min_hash(F.col("_x"), a, b).alias(f"_h{k}") for k, (a, b) in enumerate(coeffs)])
-    agg = hashed.groupBy(ITEM).agg(*[F.min(f"_h{k}").alias(f"_m{k}") for k in range(num_hashes)])
-    return agg.select(ITEM, F.array(*[f"_m{k}" for k in range(num_hashes)]).alias("signature"))
+    partial = x.mapInPandas(_partial_signatures(coeffs), SIGNATURE_SCHEMA)
+    return partial.repartition(ITEM).mapInPandas(_merge_partials, SIGNATURE_SCHEMA)
 
 
 def merge_signatures(*signature_frames: DataFrame) -> DataFrame:
@@ -148,6 +200,7 @@ def jaccard_similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes:
     Precision is 1 by construction; a true pair is missed only when no band
     collides, probability (1 - s^r)^bands (1.6e-6 at s = 0.5, 100 bands of 3).
     """
-    sig = minhash_signatures(inter, num_hashes, seed)
-    cand = lsh_candidates(lsh_bands(sig, rows_per_band))
+    inter = materialize(inter)
+    bands = materialize(lsh_bands(minhash_signatures(inter, num_hashes, seed), rows_per_band))
+    cand = lsh_candidates(bands)
     return verify_jaccard(cand, inter, threshold).select("id_a", "id_b", "similarity")

@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/likewise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one derived frame feeds several branches of a plan (for example
+    both sides of a self-join): every branch reads the written copy instead of
+    recomputing it, and a lost executor recomputes nothing upstream of it.
+    """
+    return df.checkpoint(eager=True)
