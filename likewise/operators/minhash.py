@@ -8,8 +8,11 @@ partial row per task, not one task.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from likewise.session import materialize
 
 SIGNATURE_SCHEMA = "item_id bigint, signature array<bigint>"
 
+# The per-task signature functions below are shipped to executors by value, so
+# they run even where this package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _min_per_item(items: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row-wise minimum of ``values`` (n x K) per distinct item."""

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from likewise.session import materialize
+
 DEFAULT_BLOCK_ROWS = 2000
 
 
@@ -30,9 +32,10 @@ def member_pairs(df: DataFrame, key: str, member: str, values: tuple[str, ...] =
     a, b = out
     deg = df.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(block_rows))).cast("int")
-    base = (df.join(deg, key)
-            .withColumn("_nb", blocks)
-            .withColumn("_blk", F.pmod(F.xxhash64(F.col(member)), F.col("_nb")).cast("int")))
+    # Both sides of the block join read one written copy of the blocked rows.
+    base = materialize(df.join(deg, key)
+                       .withColumn("_nb", blocks)
+                       .withColumn("_blk", F.pmod(F.xxhash64(F.col(member)), F.col("_nb")).cast("int")))
     low = (base.withColumn("_j", F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)))
            .select(F.col(key), F.col("_blk").alias("_lo"), F.col("_j").alias("_hi"),
                    F.col(member).alias("_m1"), *[F.col(v).alias(f"_v1_{v}") for v in values]))

@@ -18,6 +18,7 @@ from likewise.operators import neighbourhood as N
 from likewise.operators.evaluation import METRIC_COLUMNS, error_metrics
 from likewise.operators.pairs import mirror_edges, top_k_per_group
 from likewise.sources import tables as T
+from likewise.session import materialize
 from likewise.sources.text_files import write_predictions
 
 USER, ITEM = M.USER, M.ITEM
@@ -113,8 +114,8 @@ def user_cf_predictions(spark: SparkSession, tables_dir: str, combine: str = "we
     """Hold-out rows with user-based predictions and their neighbour counts."""
     train = train_rows(spark, tables_dir)
     test = T.holdout_ratings(spark, tables_dir)
-    cells = M.rating_cells(train)
-    weights = N.pearson_weights(cells, USER, USER_MIN_OVERLAP)
+    cells = materialize(M.rating_cells(train))
+    weights = materialize(N.pearson_weights(cells, USER, USER_MIN_OVERLAP))
     pred = N.predict_user_based(cells, M.mean_ratings(train, USER), weights, test, combine)
     return _attach(test, pred)
 
