@@ -75,6 +75,8 @@ def sorted_neighbour_candidates(signatures: DataFrame, permutations: int = 18, b
     Positions are cut into blocks of ``beam``; a pair closer than ``beam`` lies
     in one block or two adjacent blocks, so it is found by an equi-join on
     (perm, block) against each row copied into its own and the previous block.
+    Within one order a pair is emitted once (from its earlier position), so a
+    plain count gives the number of orders that paired it.
     Returns (id_a, id_b, n_perms).
     """
     pos = sorted_positions(permuted_keys(signatures, bits, permutations, seed))
@@ -85,7 +87,7 @@ def sorted_neighbour_candidates(signatures: DataFrame, permutations: int = 18, b
     near = (left.join(right, ["perm", "blk"])
             .where((F.col("_p2") > F.col("_p1")) & (F.col("_p2") - F.col("_p1") < F.lit(beam))))
     return (near.select(F.least("_i1", "_i2").alias("id_a"), F.greatest("_i1", "_i2").alias("id_b"), "perm")
-            .groupBy("id_a", "id_b").agg(F.count_distinct("perm").alias("n_perms")))
+            .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("n_perms")))
 
 
 def verify_cosine(pairs: DataFrame, inter: DataFrame, threshold: float | None = 0.5,
