@@ -4,8 +4,9 @@ Correlations are built from sums (count, sum x, sum y, sum x^2, sum y^2,
 sum xy) aggregated per pair, so each pair is a partial aggregate and ANSI
 division errors on constant columns cannot occur. Pairs come from
 ``member_pairs``, which splits hot keys (blockbuster items, power users).
-Predictions are joins: targets to the raters of the item (user-based) or to
-the user's own cells (item-based), then to the mirrored weight graph.
+Predictions are joins: targets to the mirrored weight graph, then point
+lookups of each neighbour's cell, so the work per target is its number of
+weighted neighbours, not the popularity of the item or activity of the user.
 """
 
 from __future__ import annotations
@@ -20,6 +21,19 @@ from likewise.operators.pairs import member_pairs, mirror_edges
 COMBINE_MODES = ("weighted", "last")
 
 
+def _active(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
+    """Cells of entities with at least ``min_overlap`` keys: only they can reach that overlap.
+
+    An exact pruning step before pair generation; it removes every pair that
+    involves a light user (or item) without changing any result.
+    """
+    if min_overlap <= 1:
+        return cells
+    enough = (cells.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") >= F.lit(min_overlap)).select(by))
+    return cells.join(enough, by, "left_semi")
+
+
 def corated_pairs(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
     """Pairs of users (``by='user_id'``) or items with at least ``min_overlap`` keys in common.
 
@@ -29,7 +43,7 @@ def corated_pairs(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
     other = ITEM if by == USER else USER
     prefix = by.split("_")[0]
     out = (f"{prefix}_a", f"{prefix}_b")
-    pairs = member_pairs(cells.select(other, by), other, by, out=out)
+    pairs = member_pairs(_active(cells, by, min_overlap).select(other, by), other, by, out=out)
     return (pairs.groupBy(*out).agg(F.count(F.lit(1)).alias("n_common"))
             .where(F.col("n_common") >= F.lit(min_overlap)))
 
@@ -44,7 +58,8 @@ def pearson_weights(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
     other = ITEM if by == USER else USER
     prefix = by.split("_")[0]
     out = (f"{prefix}_a", f"{prefix}_b")
-    pairs = member_pairs(cells.select(other, by, "r"), other, by, values=("r",), out=out)
+    pairs = member_pairs(_active(cells, by, min_overlap).select(other, by, "r"), other, by,
+                         values=("r",), out=out)
     return pearson_from_pairs(pairs, out, min_overlap)
 
 
@@ -107,7 +122,10 @@ def predict_user_based(cells: DataFrame, user_means: DataFrame, weights: DataFra
     edges = mirror_edges(weights.where(F.col("weight") != 0), "user_a", "user_b",
                          USER, "_nb_id", ("weight",))
     t = targets.select(USER, ITEM).distinct()
-    nb = t.join(raters, ITEM).join(edges, [USER, "_nb_id"])
+    # Targets meet the user's (sparse) weight edges first; each neighbour's cell
+    # is then a point lookup on (neighbour, item). Joining to all raters of the
+    # item first would cost the item's popularity per target.
+    nb = t.join(edges, USER).join(raters, ["_nb_id", ITEM])
     agg = _combine(nb, [USER, ITEM], F.col("r") - F.col("loo_mean"))
     means = user_means.select(USER, F.col("mean_rating").alias("_mean"))
     est = (F.col("_mean") + (F.col("_num") / F.col("_den")) if combine == "weighted"
@@ -135,7 +153,9 @@ def predict_item_based(cells: DataFrame, item_means: DataFrame, weights: DataFra
     edges = mirror_edges(weights.where(F.col("weight") != 0), "item_a", "item_b",
                          ITEM, "_nb_id", ("weight",))
     t = targets.select(USER, ITEM).distinct()
-    nb = t.join(own, USER).join(edges, [ITEM, "_nb_id"])
+    # Targets meet the item's weight edges first, then look up the user's own
+    # cell on each neighbour item with an equi-join on (user, neighbour).
+    nb = t.join(edges, ITEM).join(own, [USER, "_nb_id"])
     agg = _combine(nb, [USER, ITEM], F.col("r"))
     means = item_means.select(ITEM, F.col("mean_rating").alias("_mean"))
     est = (F.col("_num") / F.col("_den") if combine == "weighted" else F.col("_last_nb._last"))
