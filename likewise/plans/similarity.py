@@ -17,6 +17,7 @@ from likewise.operators.components import connected_components
 from likewise.operators.evaluation import pair_precision_recall, unordered_pairs
 from likewise.operators.pairs import member_pairs, mirror_edges, top_k_per_group
 from likewise.sources import tables as T
+from likewise.session import materialize
 from likewise.sources.text_files import write_similar_pairs
 
 JACCARD_THRESHOLD = 0.5
@@ -226,3 +227,33 @@ def cosine_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cosine_similar_items_from_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item pairs with viewer-vector cosine >= 0.5 in the viewing log (min-wise LSH, verified)."""
     return C.cosine_similar_items(view_interactions(spark, tables_dir), COSINE_THRESHOLD)
+
+
+def cosine_search_recall_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and candidate cost of both cosine searches against the exact cosine >= 0.5 pairs.
+
+    One row per method: ``minhash`` (300 min-wise hashes in 150 bands of 2) and
+    ``hyperplane`` (20 bits, 18 bit orders, beam 150). Shows how many true
+    pairs each candidate generator reaches and how many candidates it checks.
+    """
+    inter = materialize(rating_interactions(spark, tables_dir))
+    exact = (J.with_set_sizes(J.cooccurrence_counts(inter), M.set_sizes(inter, M.ITEM, "n"))
+             .select("id_a", "id_b", C.cosine_of().alias("similarity"))
+             .where(F.col("similarity") >= COSINE_THRESHOLD)
+             .select("id_a", "id_b", F.lit(True).alias("_true")))
+    methods = {
+        "minhash": J.lsh_candidates(J.lsh_bands(J.minhash_signatures(inter), 2)),
+        "hyperplane": C.sorted_neighbour_candidates(C.hyperplane_signatures(inter, 20), 18, 150),
+    }
+    out = None
+    for name, cand in methods.items():
+        labelled = (cand.select("id_a", "id_b", F.lit(True).alias("_cand"))
+                    .join(exact, ["id_a", "id_b"], "full_outer"))
+        row = labelled.agg(
+            F.lit(name).alias("method"),
+            F.count_if(F.col("_true").isNotNull()).cast("bigint").alias("n_true"),
+            F.count_if(F.col("_cand").isNotNull()).cast("bigint").alias("n_candidates"),
+            F.count_if(F.col("_cand").isNotNull() & F.col("_true").isNotNull()).cast("bigint").alias("n_found"))
+        out = row if out is None else out.unionByName(row)
+    return out.select("method", "n_true", "n_candidates", "n_found",
+                      F.try_divide(F.col("n_found").cast("double"), F.col("n_true").cast("double")).alias("recall"))

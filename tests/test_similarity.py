@@ -137,3 +137,15 @@ def test_item_vectors_and_rater_sets_ignore_repeats(spark):
     assert vec["norm"] == pytest.approx(math.sqrt(2))
     sets = M.item_user_sets(M.interactions(inter)).collect()[0]
     assert (sets["users"], sets["n_users"]) == ([2, 3], 2)
+
+
+def test_cosine_recall_report_counts_every_exact_pair(spark):
+    from likewise.plans import similarity as sim
+    from tests.helpers import data_root
+    tables = str(data_root() / "sf0.001")
+    report = {r.method: r for r in sim.cosine_search_recall_report(spark, tables).collect()}
+    n_exact = sim.exact_cosine_pairs(spark, tables).count()
+    assert set(report) == {"minhash", "hyperplane"}
+    for r in report.values():
+        assert r.n_true == n_exact and r.n_found <= r.n_candidates and 0.0 <= r.recall <= 1.0
+    assert report["minhash"].recall == 1.0
