@@ -120,16 +120,17 @@ def lsh_bands(signatures: DataFrame, rows_per_band: int = 3) -> DataFrame:
 def lsh_candidates(bands: DataFrame) -> DataFrame:
     """Distinct item pairs (id_a < id_b) sharing a bucket in some band, with ``n_bands``.
 
-    A self equi-join on (band, 64-bit hash of the bucket), a primitive key
-    that codegen hashes cheaply; the buckets themselves are then compared, so
-    a hash collision can never make a candidate.
+    Items are paired within each (band, bucket) through ``member_pairs``,
+    keyed by a 64-bit hash of band and bucket, so a bucket shared by very many
+    items is split into blocks instead of landing in one task. Band and bucket
+    are compared again on each pair, so a hash collision never makes a
+    candidate.
     """
-    keyed = bands.select(ITEM, "band", "bucket", F.xxhash64("bucket").alias("_bh"))
-    left = keyed.select(F.col(ITEM).alias("id_a"), "band", "_bh", "bucket")
-    right = keyed.select(F.col(ITEM).alias("id_b"), "band", "_bh", F.col("bucket").alias("_bucket_b"))
-    joined = (left.join(right, ["band", "_bh"])
-              .where((F.col("id_a") < F.col("id_b")) & (F.col("bucket") == F.col("_bucket_b"))))
-    return joined.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).cast("int").alias("n_bands"))
+    keyed = bands.select(F.xxhash64("band", "bucket").alias("_bk"), ITEM, "band", "bucket")
+    pairs = member_pairs(keyed, "_bk", ITEM, values=("band", "bucket"))
+    same = (F.col("band_a") == F.col("band_b")) & (F.col("bucket_a") == F.col("bucket_b"))
+    return (pairs.where(same)
+            .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).cast("int").alias("n_bands")))
 
 
 def shared_counts(pairs: DataFrame, inter: DataFrame, sizes: DataFrame,
