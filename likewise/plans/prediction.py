@@ -140,10 +140,10 @@ def user_based_cf_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     train = train_rows(spark, tables_dir)
     test = T.holdout_ratings(spark, tables_dir)
-    cells = M.rating_cells(train)
+    cells = materialize(M.rating_cells(train))
     weights = N.pearson_weights(cells, USER, USER_MIN_OVERLAP)
     imputed = N.impute_from_neighbours(cells, weights, IMPUTE_MIN_WEIGHT)
-    enlarged = N.enlarge_cells(cells, imputed)
+    enlarged = materialize(N.enlarge_cells(cells, imputed))
     weights2 = N.pearson_weights(enlarged, USER, IMPUTED_MIN_OVERLAP)
     pred = N.predict_user_based(enlarged, M.mean_ratings(train, USER), weights2, test, "weighted",
                                 loo_cells=M.leave_one_out_means(enlarged))
@@ -167,7 +167,7 @@ def recommend_items_user_cf(spark: SparkSession, tables_dir: str, k: int = 10) -
     weighted estimate and fold as hold-out prediction.
     """
     train = train_rows(spark, tables_dir)
-    cells = M.rating_cells(train)
+    cells = materialize(M.rating_cells(train))
     weights = N.pearson_weights(cells, USER, USER_MIN_OVERLAP).where(F.col("weight") != 0)
     edges = mirror_edges(weights, "user_a", "user_b", USER, "_nb_id", ("weight",))
     raters = (M.leave_one_out_means(cells).where(F.col("loo_mean").isNotNull())
@@ -274,8 +274,8 @@ def item_cf_predictions(spark: SparkSession, tables_dir: str, gate: str = "all",
     """Hold-out rows with item-based predictions and their neighbour counts."""
     train = train_rows(spark, tables_dir)
     test = T.holdout_ratings(spark, tables_dir)
-    cells = M.rating_cells(train)
-    weights = item_weights(spark, tables_dir, train, cells, gate)
+    cells = materialize(M.rating_cells(train))
+    weights = materialize(item_weights(spark, tables_dir, train, cells, gate))
     pred = N.predict_item_based(cells, M.mean_ratings(train, ITEM), weights, test, combine)
     return _attach(test, pred)
 
