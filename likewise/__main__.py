@@ -5,7 +5,9 @@
 
 JOB is any job function name in ``likewise.plans`` or ``likewise.streaming.jobs``
 (for example ``jaccard_similar_items`` or ``user_based_cf``). With ``--out`` the
-result is written as parquet; otherwise the first rows are printed.
+result is written as parquet; otherwise the first rows are printed. ``run_*``
+jobs write their own outputs to ``--out`` (sorted text lines or tables) and
+print their report.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ def available_jobs() -> dict:
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith(("_", "run_", "start_")):
+            if fn.__module__ != module.__name__ or name.startswith(("_", "start_")):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] == ["spark", "tables_dir"] and (not name.startswith("run_") or params[2:3] == ["out_path"]):
                 jobs[name] = fn
     return jobs
 
@@ -55,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     checkpoint_root(spark)
+    if args.job.startswith("run_"):
+        if not args.out:
+            parser.error("run_* jobs write their output: give --out")
+        jobs[args.job](spark, args.tables_dir, args.out).show(args.show, truncate=False)
+        return 0
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

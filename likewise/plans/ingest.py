@@ -39,7 +39,7 @@ def rating_line_quality_report(spark: SparkSession, tables_dir: str) -> DataFram
     return RL.line_quality(parsed_rating_lines(spark, tables_dir))
 
 
-def run_ingest_rating_files(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def run_ingest_rating_files(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Batch job: write the typed ratings and the quarantine as parquet tables.
 
     The parse is persisted once and both outputs are written from it; each
@@ -47,11 +47,11 @@ def run_ingest_rating_files(spark: SparkSession, tables_dir: str, out_dir: str)
     """
     parsed = parsed_rating_lines(spark, tables_dir).persist()
     try:
-        RL.valid_ratings(parsed).write.mode("overwrite").parquet(f"{out_dir}/ratings")
-        RL.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        RL.valid_ratings(parsed).write.mode("overwrite").parquet(f"{out_path}/ratings")
+        RL.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_path}/rejects")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out_dir}/ratings")
+    return spark.read.parquet(f"{out_path}/ratings")
 
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,23 +86,23 @@ def nightly_similar_items_refresh(spark: SparkSession, tables_dir: str) -> DataF
     return J.jaccard_similar_items(M.interactions(cur), 0.5, 300, 3)
 
 
-def run_nightly_similar_items_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def run_nightly_similar_items_refresh(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Batch job: ingest and quarantine, write current ratings, then rewrite the pairs.
 
     Every step overwrites its own folder from the previous step's written
     output, so a run stopped midway restarts cleanly and a rerun over the
     same inputs gives the same pairs.
     """
-    run_ingest_rating_files(spark, tables_dir, f"{out_dir}/ingest")
+    run_ingest_rating_files(spark, tables_dir, f"{out_path}/ingest")
     table = CUR.table_candidates(T.video_ratings(
         spark, tables_dir, ("user_id", "item_id", "rating", "rated_at", "loaded_at")))
-    deliveries = CUR.delivery_candidates(spark.read.parquet(f"{out_dir}/ingest/ratings"))
-    CUR.latest_per_cell(table.unionByName(deliveries)).write.mode("overwrite").parquet(f"{out_dir}/current")
-    cur = spark.read.parquet(f"{out_dir}/current")
+    deliveries = CUR.delivery_candidates(spark.read.parquet(f"{out_path}/ingest/ratings"))
+    CUR.latest_per_cell(table.unionByName(deliveries)).write.mode("overwrite").parquet(f"{out_path}/current")
+    cur = spark.read.parquet(f"{out_path}/current")
     pairs = J.jaccard_similar_items(M.interactions(cur), 0.5, 300, 3)
-    pairs.write.mode("overwrite").parquet(f"{out_dir}/similar_pairs")
-    write_similar_pairs(spark.read.parquet(f"{out_dir}/similar_pairs"), f"{out_dir}/similar_pairs_text")
-    return spark.read.parquet(f"{out_dir}/similar_pairs")
+    pairs.write.mode("overwrite").parquet(f"{out_path}/similar_pairs")
+    write_similar_pairs(spark.read.parquet(f"{out_path}/similar_pairs"), f"{out_path}/similar_pairs_text")
+    return spark.read.parquet(f"{out_path}/similar_pairs")
 
 
 def dedupe_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:

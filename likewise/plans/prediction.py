@@ -405,3 +405,28 @@ def run_prediction_job(predictions: DataFrame, out_path: str) -> DataFrame:
     """Write ``user, item, prediction`` lines sorted by (user, item) and return the metrics row."""
     write_predictions(predictions.where(F.col("prediction").isNotNull()), out_path)
     return error_metrics(predictions)
+
+
+def run_user_based_cf(spark: SparkSession, tables_dir: str, out_path: str, combine: str = "weighted") -> DataFrame:
+    """Batch job: write sorted ``user, item, prediction`` lines and return one report row.
+
+    The report has n_test, n_scored, rmse, the five error buckets and
+    n_correlated_pairs, the number of user pairs that carry a weight.
+    """
+    train = train_rows(spark, tables_dir)
+    test = T.holdout_ratings(spark, tables_dir)
+    cells = materialize(M.rating_cells(train))
+    weights = materialize(N.pearson_weights(cells, USER, USER_MIN_OVERLAP))
+    pred = N.predict_user_based(cells, M.mean_ratings(train, USER), weights, test, combine)
+    scored = materialize(_attach(test, pred))
+    write_predictions(scored.where(F.col("prediction").isNotNull()), out_path)
+    pairs = weights.agg(F.count(F.lit(1)).alias("n_correlated_pairs"))
+    return error_metrics(scored).crossJoin(pairs)
+
+
+def run_item_based_cf(spark: SparkSession, tables_dir: str, out_path: str, gate: str = "all",
+                      combine: str = "weighted") -> DataFrame:
+    """Batch job: write sorted item-based prediction lines and return one report row."""
+    scored = materialize(item_cf_predictions(spark, tables_dir, gate, combine))
+    write_predictions(scored.where(F.col("prediction").isNotNull()), out_path)
+    return error_metrics(scored)
