@@ -57,10 +57,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a parquet table under the shared checkpoint folder and read it back.
 
     Used where one derived frame feeds several branches of a plan (for example
     both sides of a self-join): every branch reads the written copy instead of
-    recomputing it, and a lost executor recomputes nothing upstream of it.
+    recomputing it, the plan above it starts from files (lineage cut), and a
+    lost executor recomputes nothing upstream of it. The table is written in
+    one pass, unlike ``checkpoint()``, which evaluates its input twice unless
+    it is cached.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
