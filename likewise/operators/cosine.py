@@ -1,11 +1,14 @@
-"""Cosine similarity of 0/1 rater vectors: random hyperplanes and sorted search.
-
-Each item gets a short bit signature, one bit per random hyperplane (the sign
-of its projection; Charikar 2002). Items whose signatures agree in many bits
-sort close together under a permutation of the bits, so pairing items that
-are fewer than ``beam`` places apart in several random bit orders finds most
-close pairs (Ravichandran, Pantel and Hovy 2005). Every candidate is then
-checked with the exact cosine c / sqrt(n_a * n_b).
+"""Cosine similarity of 0/1 rater vectors.
+
+Two candidate generators, both followed by the exact cosine c / sqrt(n_a n_b):
+
+- min-wise hashing (default): every pair at cosine >= t has Jaccard >= t^2,
+  so the min-wise signatures of Jaccard search, banded two rows at a time,
+  find such pairs with near certainty at a small candidate cost;
+- random hyperplanes with permute-and-sort search: one bit per hyperplane
+  (the sign of the projection; Charikar 2002), items sorted under several
+  permutations of the bits and paired when fewer than ``beam`` places apart
+  (Ravichandran, Pantel and Hovy 2005).
 
 The sort needs no global ordering task: a permuted signature is an integer
 below 2^bits, so an item's position is the number of items with a smaller

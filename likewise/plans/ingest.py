@@ -8,7 +8,6 @@ from the start and never leaves duplicate rows behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from likewise.operators import activity as V
 from likewise.operators import current as CUR

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from likewise.operators import activity as V
 from likewise.operators import current as CUR
 from likewise.sources import rating_lines as RL
