@@ -3,7 +3,7 @@
 Min-label propagation with pointer jumping: every node starts with its own id;
 each round a node takes the smallest label among itself and its neighbours,
 then jumps to its label's label. Each round is two joins and a grouped min,
-and its result is checkpointed to the shared checkpoint folder so lineage
+and its result is written as a table under the shared checkpoint folder so lineage
 stays short and a lost executor recomputes one round, not the whole loop.
 Only the number of changed labels (a scalar) reaches the driver.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likewise.session import materialize
+
 
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
                          max_rounds: int = 100) -> DataFrame:
@@ -22,9 +24,9 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    both = both.checkpoint(eager=True)
+    both = materialize(both)
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = labels.withColumnRenamed("u", "node").checkpoint(eager=True)
+    labels = materialize(labels.withColumnRenamed("u", "node"))
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("node", "v"), "v")
                    .groupBy("u").agg(F.min("label").alias("_offer")))
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
         jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
                             "label", "left")
                   .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
                    .where(F.col("label") != F.col("_old")).count())
         labels = jumped
