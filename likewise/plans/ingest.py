@@ -1,8 +1,8 @@
 """Loading and maintaining the rating and viewing tables.
 
-Batch jobs write their results under an output folder given by the caller;
-each write replaces a whole table folder, so a job stopped midway is rerun
-from the start and never leaves duplicate rows behind.
+Batch jobs write their results under an output folder given by the caller,
+which must not exist yet: they never delete or replace existing data, so a
+job stopped midway is rerun into a new folder and never leaves duplicate rows.
 """
 
 from __future__ import annotations
@@ -41,13 +41,13 @@ def rating_line_quality_report(spark: SparkSession, tables_dir: str) -> DataFram
 def run_ingest_rating_files(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Batch job: write the typed ratings and the quarantine as parquet tables.
 
-    The parse is persisted once and both outputs are written from it; each
-    output folder is overwritten whole, so a rerun gives the same tables.
+    The parse is persisted once and both outputs are written from it; a rerun
+    into a new folder gives the same tables.
     """
     parsed = parsed_rating_lines(spark, tables_dir).persist()
     try:
-        RL.valid_ratings(parsed).write.mode("overwrite").parquet(f"{out_path}/ratings")
-        RL.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out_path}/rejects")
+        RL.valid_ratings(parsed).write.mode("errorifexists").parquet(f"{out_path}/ratings")
+        RL.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out_path}/rejects")
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{out_path}/ratings")
@@ -75,7 +75,7 @@ def run_upsert_current_ratings(spark: SparkSession, current_path: str, deliverie
     """
     current = spark.read.parquet(current_path)
     merged = CUR.upsert_current(current, deliveries)
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -88,18 +88,18 @@ def nightly_similar_items_refresh(spark: SparkSession, tables_dir: str) -> DataF
 def run_nightly_similar_items_refresh(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Batch job: ingest and quarantine, write current ratings, then rewrite the pairs.
 
-    Every step overwrites its own folder from the previous step's written
-    output, so a run stopped midway restarts cleanly and a rerun over the
-    same inputs gives the same pairs.
+    Every step reads the previous step's written output, so a run stopped
+    midway leaves no partial result behind a step's commit marker; a rerun
+    into a new folder over the same inputs gives the same pairs.
     """
     run_ingest_rating_files(spark, tables_dir, f"{out_path}/ingest")
     table = CUR.table_candidates(T.video_ratings(
         spark, tables_dir, ("user_id", "item_id", "rating", "rated_at", "loaded_at")))
     deliveries = CUR.delivery_candidates(spark.read.parquet(f"{out_path}/ingest/ratings"))
-    CUR.latest_per_cell(table.unionByName(deliveries)).write.mode("overwrite").parquet(f"{out_path}/current")
+    CUR.latest_per_cell(table.unionByName(deliveries)).write.mode("errorifexists").parquet(f"{out_path}/current")
     cur = spark.read.parquet(f"{out_path}/current")
     pairs = J.jaccard_similar_items(M.interactions(cur), 0.5, 300, 3)
-    pairs.write.mode("overwrite").parquet(f"{out_path}/similar_pairs")
+    pairs.write.mode("errorifexists").parquet(f"{out_path}/similar_pairs")
     write_similar_pairs(spark.read.parquet(f"{out_path}/similar_pairs"), f"{out_path}/similar_pairs_text")
     return spark.read.parquet(f"{out_path}/similar_pairs")
 
@@ -111,7 +111,7 @@ def dedupe_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dedupe_view_log(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Batch job: write the de-duplicated log as a parquet table."""
-    dedupe_view_log(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    dedupe_view_log(spark, tables_dir).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
