@@ -257,3 +257,17 @@ def cosine_search_recall_report(spark: SparkSession, tables_dir: str) -> DataFra
         out = row if out is None else out.unionByName(row)
     return out.select("method", "n_true", "n_candidates", "n_found",
                       F.try_divide(F.col("n_found").cast("double"), F.col("n_true").cast("double")).alias("recall"))
+
+
+def run_update_minhash_signatures(spark: SparkSession, tables_dir: str, out_path: str,
+                                  stored_path: str | None = None) -> DataFrame:
+    """Batch job: fold the viewing log into a stored signature table and write the merged table.
+
+    ``stored_path`` holds (item_id, signature) from an earlier run; without it
+    the stored table is computed from the ratings. The merge is an element-wise
+    minimum, so running it again over the same views writes the same table.
+    """
+    stored = spark.read.parquet(stored_path) if stored_path else minhash_signatures(spark, tables_dir)
+    fresh = J.minhash_signatures(T.view_interactions(spark, tables_dir))
+    J.merge_signatures(stored, fresh).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)

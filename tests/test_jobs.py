@@ -43,3 +43,13 @@ def test_prediction_jobs_write_sorted_lines_and_report(spark, tmp_folder):
 def test_command_line_lists_every_job():
     jobs = available_jobs()
     assert {"jaccard_similar_items", "user_based_cf", "run_user_based_cf", "stream_dedupe_views"} <= set(jobs)
+
+
+def test_signature_update_is_idempotent_on_replayed_views(spark, tmp_folder):
+    tables = str(data_root() / "sf0.001")
+    first = similarity.run_update_minhash_signatures(spark, tables, f"{tmp_folder}/v1")
+    again = similarity.run_update_minhash_signatures(spark, tables, f"{tmp_folder}/v2", f"{tmp_folder}/v1")
+    a = {r.item_id: list(r.signature) for r in first.collect()}
+    b = {r.item_id: list(r.signature) for r in again.collect()}
+    assert a == b
+    assert a == {r.item_id: list(r.signature) for r in similarity.update_minhash_signatures(spark, tables).collect()}
