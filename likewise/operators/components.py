@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from likewise.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
     """(node, component): component is the smallest node id connected to the node.
 
     Only nodes with at least one edge appear.
@@ -27,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
     both = materialize(both)
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
     labels = materialize(labels.withColumnRenamed("u", "node"))
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "v"), "v")
                    .groupBy("u").agg(F.min("label").alias("_offer")))
         step = (labels.join(offered.withColumnRenamed("u", "node"), "node", "left")
@@ -40,7 +39,4 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b",
                    .where(F.col("label") != F.col("_old")).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
