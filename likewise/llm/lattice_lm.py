@@ -98,7 +98,8 @@ def adapt_scores(rare_words: DataFrame, scores: dict[str, float], rounds: int =
             for batch in batches:
                 for word in batch["word"]:
                     lattice.expected_pieces(word, uses)
-            yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+            if uses:
+                yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
 
         found = dict(map(tuple, rare_words.select("word").mapInPandas(expect, "piece string, uses double")
                          .groupBy("piece").agg(F.sum("uses")).collect()))
@@ -118,6 +119,8 @@ def _word_counts(docs: DataFrame, groups: int) -> DataFrame:
             for text, group in zip(batch["text"], batch["part"]):
                 found[group].update(text.split())
             total = sum(found.values(), Counter())
+            if not total:
+                continue
             yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in total],
                                 **{c: [found[g][w] for w in total] for g, c in enumerate(columns)},
                                 "uses": list(total.values())})

@@ -93,7 +93,8 @@ def _per_document(docs: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
     order = np.argsort(docs, kind="stable")
     docs, starts = docs[order], starts[order].astype(np.int32)
     first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, int)
-    return pd.DataFrame({"doc_id": docs[first], "starts": np.split(starts, first[1:]) if len(docs) else []})
+    lists = np.split(starts, first[1:]) if len(docs) else []
+    return pd.DataFrame({"doc_id": docs[first], "starts": pd.Series(lists, dtype=object)})
 
 
 def repeated_windows(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_000_000) -> DataFrame:
