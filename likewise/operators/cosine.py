@@ -125,25 +125,16 @@ def min_jaccard_for_cosine(threshold: float) -> float:
     return threshold * threshold
 
 
-def cosine_similar_items(inter: DataFrame, threshold: float = 0.5, method: str = "minhash",
-                         num_hashes: int = 300, rows_per_band: int = 2, bits: int = 20,
-                         permutations: int = 18, beam: int = 150, seed: int = 5) -> DataFrame:
+def cosine_similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes: int = 300, rows_per_band: int = 2,
+                         seed: int = 5) -> DataFrame:
     """Item pairs at cosine >= threshold, every returned pair verified exactly.
 
-    ``minhash`` (default): every pair at cosine >= t has Jaccard >= t^2, so
+    Every pair at cosine >= t has Jaccard >= t^2, so
     min-wise signatures banded in rows of ``rows_per_band`` catch such a pair
     unless no band collides, probability at most (1 - t^(2r))^bands
-    (6.3e-5 for t = 0.5 and 150 bands of 2). ``hyperplane``: random-hyperplane
-    bits searched by sorting under ``permutations`` bit orders within ``beam``
-    places; its recall falls as the catalogue grows for a fixed beam.
+    (6.3e-5 for t = 0.5 and 150 bands of 2).
     Returns (id_a, id_b, similarity).
     """
     inter = materialize(inter)
-    if method == "minhash":
-        cand = lsh_candidates(materialize(lsh_bands(minhash_signatures(inter, num_hashes, seed), rows_per_band)))
-    elif method == "hyperplane":
-        sig = materialize(hyperplane_signatures(inter, bits, seed))
-        cand = sorted_neighbour_candidates(sig, permutations, beam, seed, bits)
-    else:
-        raise ValueError("method must be 'minhash' or 'hyperplane'")
+    cand = lsh_candidates(materialize(lsh_bands(minhash_signatures(inter, num_hashes, seed), rows_per_band)))
     return verify_cosine(cand, inter, threshold).select("id_a", "id_b", "similarity")

@@ -7,7 +7,7 @@ classed AS (
   SELECT *,
     CASE WHEN len(f) >= 1 AND regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS u,
     CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS i,
-    CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(f[3] AS DOUBLE) END AS rt,
+    CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN nullif(nullif(TRY_CAST(f[3] AS DOUBLE), 'inf'::DOUBLE), '-inf'::DOUBLE) END AS rt,
     CASE WHEN len(f) >= 4 AND regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS secs
   FROM parsed
 ),
@@ -22,5 +22,5 @@ kinds AS (
   FROM classed
 )
 SELECT file_name, line_no, u AS user_id, i AS item_id, rt AS rating,
-       CASE WHEN abs(secs) <= 9223372036854 THEN to_timestamp(secs)::TIMESTAMP END AS rated_at
+       CASE WHEN secs BETWEEN -9223372036854 AND 9223372036854 THEN to_timestamp(secs)::TIMESTAMP END AS rated_at
 FROM kinds WHERE kind = 'valid'

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from likewise.operators import factorization as A
 from likewise.operators.factorization import minmax_rescale
@@ -53,7 +54,7 @@ def test_rescaled_predictions_span_exactly_one_to_five_and_keep_order(spark):
 def test_recommendations_skip_rated_items_and_descend(spark):
     train = _train(spark)
     model = A.als_fit(train, rank=3, iterations=5, reg=0.1, seed=1)
-    recs = model.recommend(train, k=4, light_limit=5).collect()
+    recs = model.recommend(train, k=4).collect()
     rated = {(r.user_id, r.item_id) for r in train.collect()}
     assert not any((r.user_id, r.item_id) in rated for r in recs)
     by_user = {}
@@ -63,3 +64,17 @@ def test_recommendations_skip_rated_items_and_descend(spark):
         scores = [s for _, s in sorted(ranks)]
         assert scores == sorted(scores, reverse=True)
         assert len(scores) <= 4
+
+
+def test_dense_index_keeps_every_id_when_later_reads_split_files_differently(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        index = A.dense_index(spark.range(0, 20000, 1, 4).select((F.col("id") * 7).alias("user_id")), "user_id", "idx")
+        spark.conf.set("spark.sql.files.minPartitionNum", "16")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        got = index.agg(F.count("*"), F.count_distinct("idx"), F.min("idx"), F.max("idx")).first()
+    finally:
+        for key in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.files.minPartitionNum",
+                    "spark.sql.files.maxPartitionBytes"):
+            spark.conf.unset(key)
+    assert tuple(got) == (20000, 20000, 0, 19999)

@@ -28,6 +28,8 @@ LINES = [
     ("1,2,1e3", "rejected:bad_rating"),
     ("1,2,3..5", "rejected:bad_rating"),
     ("1,2,n/a", "rejected:bad_rating"),
+    ("1,2," + "9" * 400, "rejected:bad_rating"),
+    ("1,2,3,-9223372036854775808", "valid"),
 ]
 
 
@@ -52,7 +54,7 @@ def test_valid_lines_are_typed(spark):
 def test_quality_report_classes_add_up(spark):
     q = RL.line_quality(_parsed(spark)).collect()[0]
     assert q.n_header + q.n_blank + q.n_valid + q.n_rejected == q.n_lines == len(LINES)
-    assert (q.n_valid, q.n_distinct_valid) == (4, 3)
+    assert (q.n_valid, q.n_distinct_valid) == (5, 3)
 
 
 def test_csv_reader_header_modes_and_sorted_writer(spark, tmp_folder):

@@ -50,12 +50,11 @@ def test_exact_and_lsh_jaccard_keep_the_boundary(spark):
     assert set(want) == {(0, 1), (0, 2), (1, 2), (2, 5)}
 
 
-def test_cosine_search_both_methods_match_brute_force(spark):
+def test_cosine_search_matches_brute_force(spark):
     inter = _inter(spark, SETS)
     want = {k: v for k, v in _brute(SETS, "cosine").items() if v >= 0.5}
-    for method in ("minhash", "hyperplane"):
-        got = {(r.id_a, r.id_b): r.similarity for r in C.cosine_similar_items(inter, method=method).collect()}
-        assert got == pytest.approx(want)
+    got = {(r.id_a, r.id_b): r.similarity for r in C.cosine_similar_items(inter).collect()}
+    assert got == pytest.approx(want)
     assert (0, 5) in want and (1, 5) in want
 
 
