@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -32,37 +33,49 @@ from likewise.llm.text import lower_ascii
 from likewise.session import materialize
 
 END_SHARE = 0.001  # of the base distribution, for the end of a text
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 100_000
 PRIOR_WEIGHT = 1000.0  # pieces' worth of trust in the vocabulary's own scores
 STOP = "</w>"  # follows the last piece of a word
 
 
 class PieceLattice:
-    """Sums over all segmentations of a word."""
+    """Sums over all segmentations of a word.
+
+    Words in alphabetical order go fastest: what they share with the word before is kept.
+    """
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores))
         self.rarest = min(scores.values())
+        # Every ending of a piece, with the score of those that are pieces themselves.
+        self.endings = {piece[i:]: None for piece in scores for i in range(len(piece))} | scores
+        self.text, self.total, self.lattice = "", [0.0], [[]]
 
     def arcs(self, text: str, end: int) -> list[tuple[int, float]]:
         """(start, log probability) of every piece of ``text`` that ends at ``end``."""
-        get = self.scores.get
-        found = [(start, score) for start in range(max(0, end - self.longest), end)
-                 if (score := get(text[start:end])) is not None]
+        found = []
+        for start in range(end - 1, -1, -1):
+            score = self.endings.get(text[start:end], self)
+            if score is self:
+                break
+            if score is not None:
+                found.append((start, score))
         if text[end - 1] not in self.scores:
-            found.append((end - 1, sum(get(b, self.rarest) for b in spelled(text[end - 1]))))
+            found.append((end - 1, sum(self.scores.get(b, self.rarest) for b in spelled(text[end - 1]))))
         return found
 
     def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, float]]]]:
-        """Log probability of every prefix of ``text``, and the arcs behind it."""
-        total, lattice = [0.0], [[]]
-        for end in range(1, len(text) + 1):
+        """Log probability of every prefix of ``text``, and the arcs behind it; valid until the next call."""
+        shared = len(commonprefix((text, self.text)))
+        total, lattice = self.total, self.lattice
+        del total[shared + 1:], lattice[shared + 1:]
+        for end in range(shared + 1, len(text) + 1):
             arcs = self.arcs(text, end)
             paths = [total[start] + score for start, score in arcs]
             top = max(paths)
             total.append(top if len(paths) == 1 else top + math.log(sum([math.exp(p - top) for p in paths])))
             lattice.append(arcs)
+        self.text = text
         return total, lattice
 
     def log_probability(self, word: str) -> float:
@@ -85,7 +98,7 @@ class PieceLattice:
         into[STOP] += 1.0
 
 
-def adapt_scores(rare_words: DataFrame, scores: dict[str, float], rounds: int = 2) -> dict[str, float]:
+def adapt_scores(rare_words: DataFrame, scores: dict[str, float], rounds: int = 1) -> dict[str, float]:
     """Piece scores after ``rounds`` of expectation-maximisation over (word); the old scores act as a prior.
 
     Only one number per piece of the vocabulary returns to the driver.
@@ -96,7 +109,7 @@ def adapt_scores(rare_words: DataFrame, scores: dict[str, float], rounds: int =
         def expect(batches, lattice=PieceLattice(current)):
             uses = defaultdict(float)
             for batch in batches:
-                for word in batch["word"]:
+                for word in sorted(batch["word"]):
                     lattice.expected_pieces(word, uses)
             if uses:
                 yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
@@ -111,23 +124,19 @@ def adapt_scores(rare_words: DataFrame, scores: dict[str, float], rounds: int =
 
 def _word_counts(docs: DataFrame, groups: int) -> DataFrame:
     """(word, c0, c1, ..., uses): a word's count in the training texts of each group and in all texts."""
-    columns = [f"c{g}" for g in range(groups)]
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = defaultdict(Counter)
-            for text, group in zip(batch["text"], batch["part"]):
-                found[group].update(text.split())
-            total = sum(found.values(), Counter())
-            if not total:
-                continue
-            yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in total],
-                                **{c: [found[g][w] for w in total] for g, c in enumerate(columns)},
-                                "uses": list(total.values())})
+            for text, part in zip(batch["text"], batch["part"]):
+                found[part].update(text.split())
+            for part, words in found.items():
+                if words:
+                    yield pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in words], "part": part,
+                                        "n": list(words.values())})
 
-    schema = ", ".join(["word string", *[f"{c} long" for c in columns], "uses long"])
-    return (docs.select("text", "part").mapInPandas(count, schema)
-            .groupBy("word").agg(*[F.sum(c).alias(c) for c in [*columns, "uses"]]))
+    each = [F.sum(F.when(F.col("part") == g, F.col("n")).otherwise(0)).alias(f"c{g}") for g in range(groups)]
+    return (docs.select("text", "part").mapInPandas(count, "word string, part int, n long")
+            .groupBy("word").agg(*each, F.sum("n").alias("uses")))
 
 
 def word_table(docs: DataFrame, texts_per_group: list[int], scores: dict[str, float]) -> tuple[DataFrame, np.ndarray, int, int]:
@@ -159,6 +168,7 @@ def word_table(docs: DataFrame, texts_per_group: list[int], scores: dict[str, fl
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.sort_values("word")
             n = batch[[f"c{g}" for g in groups]].to_numpy()
             base = np.array([lattice.log_probability(w) for w in batch["word"]]) + math.log1p(-END_SHARE)
             yield pd.DataFrame({"word": batch["word"], "uses": batch["uses"], "c": n.sum(axis=1),
@@ -189,10 +199,11 @@ def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = Non
                         part.alias("part"))
     sizes = [row[1] for row in per_group]
     words, end, train_tokens, distinct = word_table(texts, sizes, load_scores(vocabulary_path(vocabulary)))
-    top = words.orderBy(F.desc("uses"), "word").limit(frequent_words).toPandas()
-    place = {word.encode(): i for i, word in enumerate(top["word"])}
-    c = np.append(top["c"], sum(sizes))
-    known = np.column_stack([c > 0, np.log10(c + 0.1), np.array([*top["logs"], end])])
+    top = words.orderBy(F.desc("uses"), "word").limit(frequent_words).toArrow()
+    place = {word.encode(): i for i, word in enumerate(top["word"].to_pylist())}
+    c = np.append(top["c"].to_numpy(), sum(sizes))
+    logs = np.concatenate([top["logs"].combine_chunks().flatten().to_numpy().reshape(-1, len(sizes)), end[None, :]])
+    known = np.column_stack([c > 0, np.log10(c + 0.1), logs])
 
     def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document a row of sums over its frequent words and its end, and a row for each other word."""
@@ -221,8 +232,8 @@ def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = Non
     sums = [F.sum(F.coalesce(F.get("sums", F.lit(i)), F.col("n") * x, F.lit(0.0))).alias(f"s{i}") for i, x in enumerate(each)]
     scored = (parts.join(words.select("word", "c", "logs"), "word", "left")
               .groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *sums))
-    logs = [F.col(f"s{g + 2}") + math.log10((n + 1) / (sum(sizes) + len(sizes))) for g, n in enumerate(sizes)]
-    best = F.greatest(*logs, F.lit(-math.inf)) if len(logs) == 1 else F.greatest(*logs)
+    parts_of = [F.col(f"s{g + 2}") + math.log10((n + 1) / (sum(sizes) + len(sizes))) for g, n in enumerate(sizes)]
+    best = F.greatest(*parts_of, F.lit(-math.inf))
     return scored.select(
         "doc_id", "n_tokens", F.round("s0").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("s1") - F.col("n_tokens") * math.log10(train_tokens + 0.1 * (distinct + 1))).alias("base_score"), (best + F.log10(sum((F.pow(F.lit(10.0), x - best) for x in logs), F.lit(0.0)))).alias("score"))
+        (F.col("s1") - F.col("n_tokens") * math.log10(train_tokens + 0.1 * (distinct + 1))).alias("base_score"), (best + F.log10(sum((F.pow(F.lit(10.0), x - best) for x in parts_of), F.lit(0.0)))).alias("score"))
