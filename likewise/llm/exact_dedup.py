@@ -39,9 +39,10 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents that stay, with all their columns: one row for each distinct text."""
+    # One plain key for ids, null included, lets the last step reuse the join's partitions.
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     kept = (exact_duplicates(docs, keep).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct())
+            .select(name.alias("_id"), F.col("text_sha256").alias("_sha")).distinct())
     sha = F.sha2(lower_ascii(F.coalesce(F.col("text"), F.lit(""))), 256)
-    return (docs.withColumn("_own", sha)
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_sha")))
-            .dropDuplicates(["_id", "_sha"]).drop("_own", "_id", "_sha"))
+    return (docs.withColumns({"_id": name, "_sha": sha}).join(kept, ["_id", "_sha"])
+            .dropDuplicates(["_id", "_sha"]).drop("_id", "_sha"))
