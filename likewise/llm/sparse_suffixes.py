@@ -44,7 +44,11 @@ def minimiser_places(words: WordBatch, spread: int) -> np.ndarray:
 
 
 def shared_suffixes(source: DataFrame, passage: int, spread: int) -> DataFrame:
-    """(doc_id, places): kept suffixes whose first ``passage - spread + 1`` words equal those of a neighbour."""
+    """(doc_id, places): kept suffixes whose first ``passage - spread + 1`` words equal those of a neighbour.
+
+    The sorted suffixes are cut into ranges by document as well, so copies of one passage may fill
+    many tasks. The suffixes at the edge of a record batch have an unseen neighbour and always stay.
+    """
     depth = passage - spread + 1
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,10 +58,17 @@ def shared_suffixes(source: DataFrame, passage: int, spread: int) -> DataFrame:
                 [pa.array(words.runs(depth)[at].view(np.int64)), pa.array(words.ids[words.row[at]]), pa.array(words.place[at])],
                 names=["suffix", "doc_id", "place"])
 
-    order = Window.partitionBy("suffix").orderBy("doc_id", "place")
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            suffix = batch.column("suffix").to_numpy()
+            same = suffix[1:] == suffix[:-1]
+            keep = np.ones(len(suffix), bool)
+            keep[1:-1] = same[1:] | same[:-1]
+            yield batch.filter(pa.array(keep)).select(["doc_id", "place"])
+
     return (source.mapInArrow(sample, "suffix long, doc_id long, place int")
-            .withColumn("before", F.lag("doc_id").over(order)).withColumn("after", F.lead("doc_id").over(order))
-            .where("before is not null or after is not null")
+            .repartitionByRange("suffix", "doc_id", "place").sortWithinPartitions("suffix", "doc_id", "place")
+            .mapInArrow(neighbours, "doc_id long, place int")
             .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
 
