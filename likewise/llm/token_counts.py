@@ -28,7 +28,8 @@ class PieceTrie:
 
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
-        self.longest = max(map(len, scores))
+        # Every ending of a piece, with the score of those that are pieces themselves.
+        self.endings = {piece[i:]: None for piece in scores for i in range(len(piece))} | scores
         self.rarest = min(scores.values())
         self.clear()
 
@@ -50,9 +51,11 @@ class PieceTrie:
 
     def _grow(self, word: str, end: int, path: list[int]) -> int:
         top, tokens = None, 0
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(word[start:end])
-            if score is not None and (top is None or self.best[path[start]] + score > top):
+        for start in range(end - 1, -1, -1):
+            score = self.endings.get(word[start:end], self)
+            if score is self:
+                break
+            if score is not None and (top is None or self.best[path[start]] + score >= top):
                 top, tokens = self.best[path[start]] + score, self.tokens[path[start]] + 1
         if word[end - 1] not in self.scores:
             own = spelled(word[end - 1])
