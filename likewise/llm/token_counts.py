@@ -82,8 +82,9 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             totals, sizes = [], []
             for text in batch["text"]:
                 words = Counter(text.split())
-                for word in words.keys() - known.keys():
-                    known[word] = trie.count(WORD_START + word.decode("utf-8", "replace"))
+                for word in words:
+                    if word not in known:
+                        known[word] = trie.count(WORD_START + word.decode("utf-8", "replace"))
                 totals.append(sum(known[word] * n for word, n in words.items()))
                 sizes.append(words.total())
                 if len(trie.best) > MAX_NODES:
