@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from likewise.functions.hashing import hash_coefficients, hashed_id, md5_prefix_int, plane_weight
 from likewise.operators.matrix import ITEM, USER, set_sizes
-from likewise.operators.minhash import lsh_bands, lsh_candidates, minhash_signatures, shared_counts
+from likewise.operators.minhash import (cooccurrence_counts, lsh_bands, lsh_candidates, minhash_signatures,
+                                         shared_counts, with_set_sizes)
 from likewise.session import materialize
 
 
@@ -50,15 +51,10 @@ def bit_permutations(bits: int, permutations: int, seed: int = 5) -> list[list[i
 def permuted_keys(signatures: DataFrame, bits: int = 20, permutations: int = 18,
                   seed: int = 5) -> DataFrame:
     """(perm, item_id, key): the signature read in permutation p's bit order, as an integer."""
-    perms = bit_permutations(bits, permutations, seed)
-    keys = []
-    for p, order in enumerate(perms):
-        key = F.lit(0).cast("bigint")
-        for k in order:
-            key = key * 2 + F.col("bits")[k].cast("bigint")
-        keys.append(F.struct(F.lit(p).alias("perm"), key.alias("key")))
-    return (signatures.select(ITEM, F.explode(F.array(*keys)).alias("_pk"))
-            .select(F.col("_pk.perm").alias("perm"), ITEM, F.col("_pk.key").alias("key")))
+    orders = F.array(*[F.lit(order) for order in bit_permutations(bits, permutations, seed)])
+    key = F.aggregate("_order", F.lit(0).cast("bigint"), lambda read, k: read * 2 + F.get("bits", k))
+    return (signatures.select(ITEM, "bits", F.posexplode(orders).alias("perm", "_order"))
+            .select("perm", ITEM, key.alias("key")))
 
 
 def sorted_positions(keys: DataFrame) -> DataFrame:
@@ -71,16 +67,13 @@ def sorted_positions(keys: DataFrame) -> DataFrame:
             .select("perm", ITEM, (F.col("_start") + F.row_number().over(within) - 1).alias("pos")))
 
 
-def sorted_neighbour_candidates(signatures: DataFrame, permutations: int = 18, beam: int = 150,
-                                seed: int = 5, bits: int = 20) -> DataFrame:
-    """Distinct item pairs (id_a < id_b) fewer than ``beam`` places apart in some bit order.
+def _near_places(signatures: DataFrame, permutations: int, beam: int, seed: int, bits: int) -> DataFrame:
+    """(id_a, id_b, perm, gap): item pairs fewer than ``beam`` places apart, once for each bit order.
 
     Positions are cut into blocks of ``beam``; a pair closer than ``beam`` lies
     in one block or two adjacent blocks, so it is found by an equi-join on
     (perm, block) against each row copied into its own and the previous block.
-    Within one order a pair is emitted once (from its earlier position), so a
-    plain count gives the number of orders that paired it.
-    Returns (id_a, id_b, n_perms).
+    Within one order a pair is emitted once, from its earlier position.
     """
     pos = sorted_positions(permuted_keys(signatures, bits, permutations, seed))
     pos = pos.withColumn("blk", F.floor(F.col("pos") / F.lit(beam)).cast("bigint"))
@@ -89,10 +82,32 @@ def sorted_neighbour_candidates(signatures: DataFrame, permutations: int = 18, b
                         F.col(ITEM).alias("_i2"), F.col("pos").alias("_p2")))
     near = (left.join(right, ["perm", "blk"])
             .where((F.col("_p2") > F.col("_p1")) & (F.col("_p2") - F.col("_p1") < F.lit(beam))))
-    return (near.select(F.least("_i1", "_i2").alias("id_a"), F.greatest("_i1", "_i2").alias("id_b"), "perm")
+    return near.select(F.least("_i1", "_i2").alias("id_a"), F.greatest("_i1", "_i2").alias("id_b"), "perm",
+                       (F.col("_p2") - F.col("_p1")).alias("gap"))
+
+
+def sorted_neighbour_candidates(signatures: DataFrame, permutations: int = 18, beam: int = 150,
+                                seed: int = 5, bits: int = 20) -> DataFrame:
+    """(id_a, id_b, n_perms): item pairs fewer than ``beam`` places apart, and in how many bit orders."""
+    return (_near_places(signatures, permutations, beam, seed, bits)
             .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("n_perms")))
 
 
+def neighbour_gaps(signatures: DataFrame, permutations: int = 18, beam: int = 150,
+                   seed: int = 5, bits: int = 20) -> DataFrame:
+    """(id_a, id_b, gap): the same pairs with their least distance in any bit order."""
+    return (_near_places(signatures, permutations, beam, seed, bits)
+            .groupBy("id_a", "id_b").agg(F.min("gap").alias("gap")))
+
+
+def exact_cosine_pairs(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All pairs with cosine >= threshold, from exact co-occurrence counts: (id_a, id_b, n_common, similarity)."""
+    inter = materialize(inter)
+    co = with_set_sizes(cooccurrence_counts(inter), set_sizes(inter, ITEM, "n"))
+    return (co.select("id_a", "id_b", "n_common", cosine_of().alias("similarity"))
+            .where(F.col("similarity") >= F.lit(threshold)))
+
+
 def verify_cosine(pairs: DataFrame, inter: DataFrame, threshold: float | None = 0.5,
                   sizes: DataFrame | None = None) -> DataFrame:
     """Exact cosine c / sqrt(n_a * n_b) of candidate pairs, kept at or above ``threshold``.

@@ -2,13 +2,13 @@
 
 A signature holds, per item and hash function, the least h_k(x(user)).
 ``min`` is idempotent, so repeated rows need no prior de-duplication, and
-each task pre-aggregates its rows before the shuffle; a hot item costs one
-partial row per task, not one task.
+partial signatures of a hot item can be merged in any order.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -28,63 +28,47 @@ SIGNATURE_SCHEMA = "item_id bigint, signature array<bigint>"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _min_per_item(items: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row-wise minimum of ``values`` (n x K) per distinct item."""
-    order = np.argsort(items, kind="stable")
-    items, values = items[order], values[order]
-    uniq, starts = np.unique(items, return_index=True)
-    return uniq, np.minimum.reduceat(values, starts, axis=0)
-
-
-def _signature_frame(items: np.ndarray, mins: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({ITEM: items, "signature": list(mins)})
-
-
-def _partial_signatures(coeffs: np.ndarray):
-    """mapInPandas step: per task, the signature of every item over that task's rows."""
-    a, b = coeffs[:, 0], coeffs[:, 1]
+def _fold_minima(value_rows: Callable[[pd.DataFrame], np.ndarray]):
+    """mapInPandas step over rows sorted by item: the element-wise minimum of each item's value rows.
 
+    Only one batch and the item that is still open are held, however many rows an item has.
+    """
     def run(batches):
-        items_acc, mins_acc = [], []
+        open_item = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf["_x"].to_numpy(dtype=np.int64)
-            hashed = (np.multiply.outer(x, a) + b) % PRIME
-            items, mins = _min_per_item(pdf[ITEM].to_numpy(dtype=np.int64), hashed)
-            items_acc.append(items)
-            mins_acc.append(mins)
-        if items_acc:
-            yield _signature_frame(*_min_per_item(np.concatenate(items_acc), np.concatenate(mins_acc)))
+            items = pdf[ITEM].to_numpy(dtype=np.int64)
+            starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
+            items, minima = items[starts], np.minimum.reduceat(value_rows(pdf), starts, axis=0)
+            if open_item is not None:
+                if open_item[0] == items[0]:
+                    minima[0] = np.minimum(minima[0], open_item[1])
+                else:
+                    yield pd.DataFrame({ITEM: [open_item[0]], "signature": [open_item[1]]})
+            open_item = items[-1], minima[-1]
+            if len(items) > 1:
+                yield pd.DataFrame({ITEM: items[:-1], "signature": list(minima[:-1])})
+        if open_item is not None:
+            yield pd.DataFrame({ITEM: [open_item[0]], "signature": [open_item[1]]})
     return run
 
 
-def _merge_partials(batches):
-    """mapInPandas step: element-wise minimum of the partial signatures of each item."""
-    items_acc, mins_acc = [], []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        items_acc.append(pdf[ITEM].to_numpy(dtype=np.int64))
-        mins_acc.append(np.stack(pdf["signature"].to_numpy()).astype(np.int64))
-    if items_acc:
-        yield _signature_frame(*_min_per_item(np.concatenate(items_acc), np.concatenate(mins_acc)))
-
-
 def minhash_signatures(inter: DataFrame, num_hashes: int = 300, seed: int = 5,
                        item: str = ITEM, user: str = USER) -> DataFrame:
     """(item_id, signature): element k is the least h_k(x) over the item's users.
 
-    x(user) is computed in the JVM. Each task then evaluates all hash
-    functions on its rows as one vectorised (rows x hashes) matrix and keeps
-    one partial signature per item (a map-side combine); partials are
-    hash-partitioned by item and merged by element-wise minimum. A hot item
-    therefore costs at most one partial row per input task.
+    x(user) is computed in the JVM, and the small (item, x) rows are shuffled by
+    item. Adaptive execution cuts a partition that a hot item makes too large,
+    so an item may end with a few partial signatures; these are merged by item.
     """
-    coeffs = np.array(hash_coefficients(num_hashes, seed), dtype=np.int64)
-    x = inter.select(F.col(item).alias(ITEM), hashed_id(F.col(user)).alias("_x"))
-    partial = x.mapInPandas(_partial_signatures(coeffs), SIGNATURE_SCHEMA)
-    return partial.repartition(ITEM).mapInPandas(_merge_partials, SIGNATURE_SCHEMA)
+    a, b = np.array(hash_coefficients(num_hashes, seed), dtype=np.int64).T
+    x = inter.where(F.col(item).isNotNull()).select(F.col(item).alias(ITEM), hashed_id(F.col(user)).alias("_x"))
+    partial = (x.hint("rebalance", ITEM).sortWithinPartitions(ITEM).mapInPandas(
+        _fold_minima(lambda rows: (np.multiply.outer(rows["_x"].to_numpy(dtype=np.int64), a) + b) % PRIME),
+        SIGNATURE_SCHEMA))
+    return partial.repartition(ITEM).sortWithinPartitions(ITEM).mapInPandas(
+        _fold_minima(lambda rows: np.stack(rows["signature"].to_numpy())), SIGNATURE_SCHEMA)
 
 
 def merge_signatures(*signature_frames: DataFrame) -> DataFrame:
@@ -133,6 +117,16 @@ def lsh_candidates(bands: DataFrame) -> DataFrame:
             .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).cast("int").alias("n_bands")))
 
 
+def flag_shared_bands(pairs: DataFrame, signatures: DataFrame, rows_per_band: int = 3) -> DataFrame:
+    """(id_a, id_b, in_band): whether the two signatures agree on all values of at least one band."""
+    side = {x: signatures.select(F.col(ITEM).alias(f"id_{x}"), F.col("signature").alias(f"_s{x}")) for x in "ab"}
+    bands = F.sequence(F.lit(0), F.ceil(F.size("_sa") / F.lit(rows_per_band)).cast("int") - 1)
+    agree = F.exists(bands, lambda b: F.slice("_sa", b * rows_per_band + 1, F.lit(rows_per_band))
+                     == F.slice("_sb", b * rows_per_band + 1, F.lit(rows_per_band)))
+    return (pairs.select("id_a", "id_b").join(side["a"], "id_a").join(side["b"], "id_b")
+            .select("id_a", "id_b", agree.alias("in_band")))
+
+
 def shared_counts(pairs: DataFrame, inter: DataFrame, sizes: DataFrame,
                   min_size_ratio: float | None = None) -> DataFrame:
     """Exact shared-user counts of candidate pairs: (id_a, id_b, n_a, n_b, n_common).

@@ -30,7 +30,8 @@ def member_pairs(df: DataFrame, key: str, member: str, values: tuple[str, ...] =
     sides with suffixes ``_a`` (the smaller member) and ``_b``.
     """
     a, b = out
-    deg = df.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
+    # A key with one member has no pairs: its row is neither written nor joined.
+    deg = df.groupBy(key).agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") > 1)
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(block_rows))).cast("int")
     # Both sides of the block join read one written copy of the blocked rows.
     base = materialize(df.join(deg, key)

@@ -1,8 +1,9 @@
 """Similar-item jobs over a folder of tables.
 
 Each function takes the session and the folder holding the parquet tables and
-returns a lazy DataFrame; nothing runs until the caller acts on it. The
-``run_*`` functions are the batch jobs that also write their outputs.
+returns a DataFrame. Searches write shared intermediate tables while the plan is
+built; the rest runs when the caller acts on the result. The ``run_*`` functions
+are the batch jobs that also write their outputs.
 """
 
 from __future__ import annotations
@@ -198,10 +199,7 @@ def sorted_neighbour_candidates(spark: SparkSession, tables_dir: str, beam: int
 
 def exact_cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item pair with cosine >= 0.5 between 0/1 rater vectors, found exactly."""
-    inter = materialize(rating_interactions(spark, tables_dir))
-    co = J.with_set_sizes(J.cooccurrence_counts(inter), M.set_sizes(inter, M.ITEM, "n"))
-    return (co.select("id_a", "id_b", "n_common", C.cosine_of().alias("similarity"))
-            .where(F.col("similarity") >= COSINE_THRESHOLD))
+    return C.exact_cosine_pairs(rating_interactions(spark, tables_dir), COSINE_THRESHOLD)
 
 
 def cosine_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from likewise.session import build_session  # noqa: E402
-
-
 @pytest.fixture(scope="session")
 def spark():
+    from likewise.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=4, app_name="likewise-tests")
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="likewise-test-ckpt-", dir="/tmp"))
