@@ -8,7 +8,7 @@ adapts them to the words that the training texts hold once, which stand for the
 words a new text will bring. Words of the training texts enter the lattice as
 arcs of their own: with absolute discounting, counted words keep most of the
 probability and pass the rest to the pieces. Groups of texts, such as languages,
-have counts of their own, and a text's probability sums over them.
+have counts and piece scores of their own, and a text's probability sums over them.
 
 Frequent words are few but make up most of a text, so the executors get a
 table of them of fixed size; all other words, none of them frequent enough to
@@ -20,7 +20,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -30,96 +29,135 @@ from pyspark.sql import functions as F
 
 from likewise.llm.pieces import WORD_START, load_scores, spelled, vocabulary_path
 from likewise.llm.text import lower_ascii
+from likewise.llm.word_hashes import FACTOR
 from likewise.session import materialize
 
 END_SHARE = 0.001  # of the base distribution, for the end of a text
+PIECE_SHARE = 0.9  # of what a group's counted words leave, for the pieces; words of other groups get the rest
 FREQUENT_WORDS = 100_000
 PRIOR_WEIGHT = 1000.0  # pieces' worth of trust in the vocabulary's own scores
-STOP = "</w>"  # follows the last piece of a word
+STOP_SHARE = 0.25  # first guess of how often a word ends after a piece
+ADAPT_ROUNDS = 2
 
 
 class PieceLattice:
-    """Sums over all segmentations of a word.
+    """Sums over all segmentations of many words at once, under several sets of piece scores.
 
-    Words in alphabetical order go fastest: what they share with the word before is kept.
+    ``scores`` has a row of natural logs for each piece and a last one for the end of a word, and
+    a column for each set.
     """
 
-    def __init__(self, scores: dict[str, float]):
+    def __init__(self, pieces: list[str], scores: np.ndarray):
         self.scores = scores
-        self.rarest = min(scores.values())
-        # Every ending of a piece, with the score of those that are pieces themselves.
-        self.endings = {piece[i:]: None for piece in scores for i in range(len(piece))} | scores
-        self.text, self.total, self.lattice = "", [0.0], [[]]
-
-    def arcs(self, text: str, end: int) -> list[tuple[int, float]]:
-        """(start, log probability) of every piece of ``text`` that ends at ``end``."""
+        self.number = {piece: i for i, piece in enumerate(pieces)}
+        begun = {}
+        for piece, i in self.number.items():
+            name = 0
+            for char in piece:
+                name = (name * int(FACTOR) + ord(char) + 1) % 2**64
+                begun.setdefault(name, -1)
+            begun[name] = i
+        # Every beginning of a piece by its hash, with the piece's number where it is one itself.
+        self.hashes = np.array(sorted(begun), np.uint64)
+        self.pieces = np.array([begun[h] for h in sorted(begun)])
+
+    def _arcs(self, words: list[str]) -> None:
+        """Find every piece inside the words: start node, end node and row of the scores, nearest ends first."""
+        texts = [WORD_START + word for word in words]
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.last = np.cumsum(lengths + 1) - 1
+        word = np.repeat(np.arange(len(texts)), lengths)
+        left = np.cumsum(lengths)[word] - np.arange(len(codes))
+        at, name, size = np.arange(len(codes)), np.zeros(len(codes), np.uint64), 0
+        alone = np.ones(len(codes), bool)
         found = []
-        for start in range(end - 1, -1, -1):
-            score = self.endings.get(text[start:end], self)
-            if score is self:
-                break
-            if score is not None:
-                found.append((start, score))
-        if text[end - 1] not in self.scores:
-            found.append((end - 1, sum(self.scores.get(b, self.rarest) for b in spelled(text[end - 1]))))
-        return found
-
-    def forward(self, text: str) -> tuple[list[float], list[list[tuple[int, float]]]]:
-        """Log probability of every prefix of ``text``, and the arcs behind it; valid until the next call."""
-        shared = len(commonprefix((text, self.text)))
-        total, lattice = self.total, self.lattice
-        del total[shared + 1:], lattice[shared + 1:]
-        for end in range(shared + 1, len(text) + 1):
-            arcs = self.arcs(text, end)
-            paths = [total[start] + score for start, score in arcs]
-            top = max(paths)
-            total.append(top if len(paths) == 1 else top + math.log(sum([math.exp(p - top) for p in paths])))
-            lattice.append(arcs)
-        self.text = text
-        return total, lattice
-
-    def log_probability(self, word: str) -> float:
-        return self.forward(WORD_START + word)[0][-1] + self.scores[STOP]
-
-    def expected_pieces(self, word: str, into: dict[str, float]) -> None:
-        """Add the expected number of uses of each piece in ``word``."""
-        text = WORD_START + word
-        total, lattice = self.forward(text)
-        weight = [0.0] * len(text) + [1.0]
-        for end in range(len(text), 0, -1):
-            for start, score in lattice[end]:
-                use = weight[end] * math.exp(total[start] + score - total[end])
-                weight[start] += use
-                if text[start:end] in self.scores:
-                    into[text[start:end]] += use
-                else:
-                    for byte in spelled(text[start:end]):
-                        into[byte] += use
-        into[STOP] += 1.0
-
-
-def adapt_scores(rare_words: DataFrame, scores: dict[str, float], rounds: int = 1) -> dict[str, float]:
-    """Piece scores after ``rounds`` of expectation-maximisation over (word); the old scores act as a prior.
-
-    Only one number per piece of the vocabulary returns to the driver.
+        while len(at):
+            name = name * FACTOR + codes[at + size]
+            size += 1
+            spot = np.minimum(np.searchsorted(self.hashes, name), len(self.hashes) - 1)
+            begun = self.hashes[spot] == name
+            at, name, piece = at[begun], name[begun], self.pieces[spot[begun]]
+            whole = piece >= 0
+            found.append((at[whole], np.full(whole.sum(), size), piece[whole]))
+            if size == 1:
+                alone[at[whole]] = False
+            more = left[at] > size
+            at, name = at[more], name[more]
+        # Characters without a piece of their own are spelled in bytes.
+        at = np.flatnonzero(alone)
+        chars, which = np.unique(codes[at], return_inverse=True)
+        self.bytes = [[self.number[b] for b in spelled(chr(int(c) - 1)) if b in self.number] for c in chars]
+        found.append((at, np.ones(len(at), np.int64), which + len(self.scores)))
+        at, size, self.row = (np.concatenate(x) for x in zip(*found))
+        self.start = at + word[at]
+        self.end = self.start + size
+        place = lengths[word[at]] - left[at] + size
+        order = np.lexsort((self.end, place))
+        self.start, self.end, self.row = self.start[order], self.end[order], self.row[order]
+        self.cuts = np.searchsorted(place[order], np.arange(1, lengths.max(initial=0) + 2))
+        rarest = self.scores.min(axis=0)
+        spelt = [self.scores[b].sum(axis=0) if b else 4 * rarest for b in self.bytes]
+        self.arc_scores = np.vstack([self.scores, *spelt])[self.row]
+
+    def forward(self, words: list[str]) -> np.ndarray:
+        """Log probability of every beginning of the words, one row per node of the lattice."""
+        self._arcs(words)
+        total = np.zeros((len(words) + sum(map(len, words)) + len(words), self.scores.shape[1]))
+        fresh = np.append(True, self.end[1:] != self.end[:-1])
+        for a, b in zip(self.cuts, self.cuts[1:]):
+            first = np.flatnonzero(fresh[a:b])
+            total[self.end[a:b][first]] = np.logaddexp.reduceat(total[self.start[a:b]] + self.arc_scores[a:b], first, axis=0)
+        return total
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """A row for each word, a column for each set of scores."""
+        return self.forward(words)[self.last] + self.scores[-1]
+
+    def expected_pieces(self, words: list[str], times: np.ndarray) -> np.ndarray:
+        """Expected uses of each piece, shaped like the scores, when set s sees word w ``times[w, s]`` times."""
+        total = self.forward(words)
+        weight = np.zeros_like(total)
+        weight[self.last] = times
+        share = np.exp(total[self.start] + self.arc_scores - total[self.end])
+        for a, b in zip(self.cuts[-2::-1], self.cuts[:0:-1]):
+            share[a:b] *= weight[self.end[a:b]]
+            weight[self.start[a:b]] += share[a:b]  # no two of these arcs start at one node
+        size = len(self.scores) + len(self.bytes)
+        uses = np.column_stack([np.bincount(self.row, share[:, s], size) for s in range(share.shape[1])]).astype(np.float64)
+        for row, spelt in zip(uses[len(self.scores):], self.bytes):
+            for b in spelt:
+                uses[b] += row
+        uses = uses[:len(self.scores)]
+        uses[-1] += times.sum(axis=0)
+        return uses
+
+
+def adapt_scores(counts: DataFrame, groups: int, scores: dict[str, float], rounds: int = ADAPT_ROUNDS) -> PieceLattice:
+    """The lattice after ``rounds`` of expectation-maximisation, with a set of scores for each group.
+
+    A group learns from the words that it counts once; the old scores act as a prior. Only one row per
+    piece of the vocabulary returns to the driver.
     """
-    prior = {piece: math.exp(score) for piece, score in scores.items()}
-    current = {piece: score + math.log(0.75) for piece, score in scores.items()} | {STOP: math.log(0.25)}
+    pieces = list(scores)
+    prior = np.append((1 - STOP_SHARE) * np.exp(list(scores.values())), STOP_SHARE)[:, None].repeat(groups, axis=1)
+    names = [f"c{g}" for g in range(groups)]
+    once = counts.where(F.least(*[F.abs(F.col(n) - 1) for n in names], F.lit(1)) == 0).select("word", *names)
+    lattice = PieceLattice(pieces, np.log(prior))
     for _ in range(rounds):
-        def expect(batches, lattice=PieceLattice(current)):
-            uses = defaultdict(float)
+        def expect(batches: Iterator[pd.DataFrame], lattice=lattice) -> Iterator[pd.DataFrame]:
+            uses = np.zeros_like(lattice.scores)
             for batch in batches:
-                for word in sorted(batch["word"]):
-                    lattice.expected_pieces(word, uses)
-            if uses:
-                yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+                uses += lattice.expected_pieces(batch["word"].tolist(), (batch[names] == 1).to_numpy(np.float64))
+            used = np.flatnonzero(uses.any(axis=1))
+            yield pd.DataFrame(uses[used], columns=names).assign(piece=used)
 
-        found = dict(map(tuple, rare_words.select("word").mapInPandas(expect, "piece string, uses double")
-                         .groupBy("piece").agg(F.sum("uses")).collect()))
-        uses = {piece: found.get(piece, 0.0) + PRIOR_WEIGHT * prior.get(piece, 0.25) for piece in current}
-        total = math.log(sum(uses.values()))
-        current = {piece: math.log(n) - total for piece, n in uses.items()}
-    return current
+        found = (once.mapInPandas(expect, ", ".join(f"{n} double" for n in names) + ", piece long")
+                 .groupBy("piece").agg(*[F.sum(n) for n in names]).toPandas().to_numpy(np.float64))
+        uses = PRIOR_WEIGHT * prior
+        uses[found[:, 0].astype(np.int64)] += found[:, 1:]
+        lattice = PieceLattice(pieces, np.log(uses / uses.sum(axis=0)))
+    return lattice
 
 
 def _word_counts(docs: DataFrame, groups: int) -> DataFrame:
@@ -144,12 +182,13 @@ def word_table(docs: DataFrame, texts_per_group: list[int], scores: dict[str, fl
 
     ``docs`` has (text, part): the number of the text's group, or -1 outside the training texts.
     ``c`` counts the training texts; ``logs`` has log10 of the model's probability in each group. A
-    group's counts are discounted towards those of all groups, and these towards the pieces.
+    group's counts are discounted towards its pieces and, for a small part, the words of all groups.
     """
     groups = range(len(texts_per_group))
+    names = [f"c{g}" for g in groups]
     counts = materialize(_word_counts(docs, len(groups)))
-    c = sum((F.col(f"c{g}") for g in groups), F.lit(0))
-    totals = counts.agg(*[x for n in [*[F.col(f"c{g}") for g in groups], c]
+    c = sum((F.col(n) for n in names), F.lit(0))
+    totals = counts.agg(*[x for n in [*map(F.col, names), c]
                           for x in (F.coalesce(F.sum(n), F.lit(0)), F.count(F.when(n > 0, 1)))],
                         F.count(F.when(c == 1, 1)), F.count(F.when(c == 2, 1))).first()
     ends = np.array([*texts_per_group, sum(texts_per_group)])
@@ -157,25 +196,27 @@ def word_table(docs: DataFrame, texts_per_group: list[int], scores: dict[str, fl
     distinct = np.array(totals[1:-2:2]) + (ends > 0)
     once, twice = totals[-2:]
     off = once / (once + 2 * twice) if once and twice else 0.5
-    spare = off * distinct + 1.0
-    lattice = PieceLattice(adapt_scores(counts.where(c == 1), scores))
+    lattice = adapt_scores(counts, len(groups), scores)
 
     def logs(n: np.ndarray, log_base: np.ndarray) -> np.ndarray:
-        """A row of logs for each row of counts, the last column counting all groups; ``log_base`` in natural logs."""
-        kept = np.log(np.maximum(n - off, 1e-300))
-        log = np.logaddexp(kept[:, -1], np.log(spare[-1]) + log_base) - np.log(tokens[-1] + 1.0)
-        return (np.logaddexp(kept[:, :-1], np.log(spare[:-1]) + log[:, None]) - np.log(tokens[:-1] + 1.0)) / np.log(10)
+        """A row of logs for each row of counts in each group; ``log_base`` has the pieces' natural logs."""
+        anywhere = n.sum(axis=1, keepdims=True) / max(tokens[-1], 1)
+        rest = np.logaddexp(math.log(PIECE_SHARE) + log_base, np.log(np.maximum((1 - PIECE_SHARE) * anywhere, 1e-300)))
+        spare = np.log(off * distinct[:-1] + 1.0) + rest
+        return (np.logaddexp(np.log(np.maximum(n - off, 1e-300)), spare) - np.log(tokens[:-1] + 1.0)) / math.log(10)
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_values("word")
-            n = batch[[f"c{g}" for g in groups]].to_numpy()
-            base = np.array([lattice.log_probability(w) for w in batch["word"]]) + math.log1p(-END_SHARE)
-            yield pd.DataFrame({"word": batch["word"], "uses": batch["uses"], "c": n.sum(axis=1),
-                                "logs": list(logs(np.column_stack([n, n.sum(axis=1)]), base).astype(np.float32))})
-
-    rated = materialize(counts.mapInPandas(rate, "word string, uses long, c long, logs array<float>"))
-    return rated, logs(ends[None, :], np.array([math.log(END_SHARE)]))[0], int(tokens[-1]), int(distinct[-1])
+            n = np.column_stack([batch.column(x).to_numpy() for x in names])
+            base = lattice.log_probabilities(batch.column("word").to_pylist()) + math.log1p(-END_SHARE)
+            flat = pa.array(logs(n, base).astype(np.float32).ravel())
+            offsets = pa.array(np.arange(len(n) + 1, dtype=np.int32) * len(names))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("uses"), pa.array(n.sum(axis=1)),
+                                              pa.ListArray.from_arrays(offsets, flat)], names=["word", "uses", "c", "logs"])
+
+    rated = materialize(counts.mapInArrow(rate, "word string, uses long, c long, logs array<float>"))
+    end = logs(ends[None, :-1], np.full((1, len(groups)), math.log(END_SHARE)))[0]
+    return rated, end, int(tokens[-1]), int(distinct[-1])
 
 
 def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = None, group_by: str = "lang",
