@@ -4,7 +4,7 @@ A suffix is a text from one of its words on; two suffixes share an inner node of
 depth ``d`` in the suffix tree when their first ``d`` words agree. Building one tree of a whole
 corpus needs more memory than any task has, so suffixes are split into groups
 by their first word, by two or four words where a group would be too large, and by all
-``depth`` words at last. Small groups are packed together up to the same size. In a
+``depth`` words at last. Rare prefixes share a group. In a
 group, sorting brings the leaves below each deep node together.
 
 Groups travel as packed columns, a few bytes per suffix. A passage that occurs
@@ -26,7 +26,6 @@ from likewise.llm.text import text_bytes
 from likewise.llm.word_hashes import WordBatch, word_batches
 
 PREFIXES = (1, 2, 4)
-BINS = 4096
 FREQUENT = -1
 
 
@@ -45,33 +44,31 @@ def unpack(data: bytes, width: int) -> np.ndarray:
     return (total & np.uint64((1 << (8 * width)) - 1)).astype(np.int64) if width < 8 else total.view(np.int64)
 
 
-def _groups(words: WordBatch, depth: int, sizes: np.ndarray, numbers: np.ndarray, capacity: int) -> np.ndarray:
-    """The group of each suffix: that of its shortest prefix whose bin is small enough."""
-    group = np.full(len(words.words), FREQUENT)
-    for level, length in reversed(list(enumerate((*PREFIXES, depth)))):
-        own = _bin(words, length)
-        group = np.where(sizes[level][own] <= capacity, numbers[level][own], group)
-    return group
+def _bins(words: WordBatch, depth: int, bits: int) -> Iterator[np.ndarray]:
+    """For each length of prefix, a number from the prefix's hash; the lengths share no numbers."""
+    for level, length in enumerate((*PREFIXES, depth)):
+        yield (words.runs(length) >> np.uint64(64 - bits)).astype(np.int64) + (level << bits)
 
 
-def _bin(words: WordBatch, length: int) -> np.ndarray:
-    return (words.runs(length) >> np.uint64(52)).astype(np.int64)
+def _groups(words: WordBatch, depth: int, bits: int, heavy: np.ndarray) -> np.ndarray:
+    """The group of each suffix: the bin of its shortest prefix that is not too heavy."""
+    group = np.full(len(words.words), FREQUENT)
+    for own in reversed(list(_bins(words, depth, bits))):
+        group = np.where(np.isin(own, heavy), group, own)
+    return group
 
 
-def _prefix_counts(source: DataFrame, depth: int) -> np.ndarray:
-    """How many suffixes fall into each bin by their first 1, 2, 4 and ``depth`` words."""
+def _heavy_bins(source: DataFrame, depth: int, bits: int, group_suffixes: int) -> np.ndarray:
+    """The bins with more suffixes than a group may hold; only these few reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(PREFIXES) + 1, BINS), np.int64)
         for words in word_batches(batches):
-            for level, length in enumerate((*PREFIXES, depth)):
-                total[level] += np.bincount(_bin(words, length)[words.left >= depth], minlength=BINS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], names=["bin", "n"])
+            whole = words.left >= depth
+            used, n = np.unique(np.concatenate([own[whole] for own in _bins(words, depth, bits)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n)], names=["bin", "n"])
 
-    counts = np.zeros((len(PREFIXES) + 1) * BINS, np.int64)
-    for row in source.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect():
-        counts[row["bin"]] = row["n"]
-    return counts.reshape(-1, BINS)
+    heavy = (source.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > group_suffixes).select("bin").toPandas())
+    return np.sort(heavy["bin"].to_numpy(np.int64))
 
 
 def _judge_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -103,14 +100,15 @@ def repeated_windows(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_0
     A document may have several rows. ``group_suffixes`` bounds what one task holds at a time.
     """
     source = text_bytes(docs.where("doc_id is not null"))
-    sizes = _prefix_counts(source, depth)
-    fits = np.where(sizes <= group_suffixes, sizes, 0)
-    numbers = (np.cumsum(fits) // group_suffixes).reshape(sizes.shape)
+    # Bins grow in number with the corpus, so that one without frequent words holds a fraction of a group.
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(6, (size // (2 * group_suffixes)).bit_length())
+    heavy = _heavy_bins(source, depth, bits, group_suffixes)
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each group's suffixes of a batch as one packed row."""
         for words in word_batches(batches):
-            group = _groups(words, depth, sizes, numbers, group_suffixes)
+            group = _groups(words, depth, bits, heavy)
             whole = np.flatnonzero((words.left >= depth) & (group != FREQUENT))
             if not len(whole):
                 continue
@@ -128,12 +126,12 @@ def repeated_windows(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_0
 
     found = (source.mapInArrow(leaves, "part long, windows binary, docs binary, starts binary")
              .groupBy("part").applyInPandas(lambda rows: _judge_group(rows), "doc_id long, starts array<int>"))
-    if (sizes[-1] <= group_suffixes).all():
+    if not (heavy >= len(PREFIXES) << bits).any():
         return found
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in word_batches(batches):
-            at = np.flatnonzero((words.left >= depth) & (_groups(words, depth, sizes, numbers, group_suffixes) == FREQUENT))
+            at = np.flatnonzero((words.left >= depth) & (_groups(words, depth, bits, heavy) == FREQUENT))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.runs(depth)[at].view(np.int64)), pa.array(words.ids[words.row[at]]), pa.array(words.place[at])],
                 names=["window", "doc_id", "start"])
