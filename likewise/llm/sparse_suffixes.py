@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from likewise.llm.text import text_bytes
 from likewise.llm.word_hashes import WordBatch, word_batches
+from likewise.session import materialize
 
 ANCHOR_WORDS = 8
 
@@ -99,9 +100,11 @@ def shared_passages(docs: DataFrame, passage: int = 50, spread: int = 16) -> Dat
                 [pa.array(words.runs(passage)[at].view(np.int64)), pa.array(words.ids[words.row[at]]), pa.array(words.place[at])],
                 names=["window", "doc_id", "start"])
 
-    windows = near.mapInArrow(extend, "window long, doc_id long, start int")
-    copies = (windows.withColumn("first", F.min("doc_id").over(Window.partitionBy("window")))
-              .where("first < doc_id").select("doc_id", "start", "first").distinct())
+    # Both sides of the join are written tables, so Spark can spread the copies of one passage over tasks.
+    windows = materialize(near.mapInArrow(extend, "window long, doc_id long, start int"))
+    first = materialize(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                        .where("first < last").select("window", "first"))
+    copies = windows.join(first, "window").where("first < doc_id").select("doc_id", "start", "first").distinct()
     along = Window.partitionBy("doc_id").orderBy("start")
     run = F.col("start") - F.row_number().over(along)
     return (copies.withColumn("run", run).groupBy("doc_id", "run")
