@@ -31,6 +31,8 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b")
                    .groupBy("u").agg(F.min("label").alias("_offer")))
         step = (labels.join(offered.withColumnRenamed("u", "node"), "node", "left")
                 .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label")))
+        # Read back from a table, the members of one giant component can be spread over tasks in the join.
+        step = materialize(step)
         jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
                             "label", "left")
                   .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))

@@ -1,8 +1,10 @@
 """Loading and maintaining the rating and viewing tables.
 
-Batch jobs write their results under an output folder given by the caller,
-which must not exist yet: they never delete or replace existing data, so a
-job stopped midway is rerun into a new folder and never leaves duplicate rows.
+Batch jobs never delete or replace data. Those with a ``run`` number, such as
+20240501, write each table to ``<table>/batch=<run>/attempt=<id>``; only attempts with a
+``_SUCCESS`` marker count, and the highest run is the current version. A job that
+was stopped midway is finished by starting it again with the same arguments:
+tables that the run has committed are kept.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from likewise.operators import minhash as J
 from likewise.sources import rating_lines as RL
 from likewise.sources import tables as T
 from likewise.sources.text_files import write_similar_pairs
+from likewise.streaming.common import epoch_done, new_attempt, read_epoch, write_epoch
 
 
 def parsed_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,19 +41,15 @@ def rating_line_quality_report(spark: SparkSession, tables_dir: str) -> DataFram
     return RL.line_quality(parsed_rating_lines(spark, tables_dir))
 
 
-def run_ingest_rating_files(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Batch job: write the typed ratings and the quarantine as parquet tables.
-
-    The parse is persisted once and both outputs are written from it; a rerun
-    into a new folder gives the same tables.
-    """
+def run_ingest_rating_files(spark: SparkSession, tables_dir: str, out_path: str, run: int = 0) -> DataFrame:
+    """Batch job: write the typed ratings and the quarantine as parquet tables; both come from one parse."""
     parsed = parsed_rating_lines(spark, tables_dir).persist()
     try:
-        RL.valid_ratings(parsed).write.mode("errorifexists").parquet(f"{out_path}/ratings")
-        RL.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out_path}/rejects")
+        write_epoch(RL.valid_ratings(parsed), f"{out_path}/ratings", run)
+        write_epoch(RL.rejected_lines(parsed), f"{out_path}/rejects", run)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out_path}/ratings")
+    return read_epoch(spark, f"{out_path}/ratings", run)
 
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,23 +84,23 @@ def nightly_similar_items_refresh(spark: SparkSession, tables_dir: str) -> DataF
     return J.jaccard_similar_items(M.interactions(cur), 0.5, 300, 3)
 
 
-def run_nightly_similar_items_refresh(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Batch job: ingest and quarantine, write current ratings, then rewrite the pairs.
+def run_nightly_similar_items_refresh(spark: SparkSession, tables_dir: str, out_path: str, run: int = 0) -> DataFrame:
+    """Batch job: ingest and quarantine, write current ratings, then a new version of the pairs.
 
-    Every step reads the previous step's written output, so a run stopped
-    midway leaves no partial result behind a step's commit marker; a rerun
-    into a new folder over the same inputs gives the same pairs.
+    Every step reads the previous step's committed output. The pairs are written
+    as a table and as sorted text lines.
     """
-    run_ingest_rating_files(spark, tables_dir, f"{out_path}/ingest")
+    deliveries = CUR.delivery_candidates(run_ingest_rating_files(spark, tables_dir, f"{out_path}/ingest", run))
     table = CUR.table_candidates(T.video_ratings(
         spark, tables_dir, ("user_id", "item_id", "rating", "rated_at", "loaded_at")))
-    deliveries = CUR.delivery_candidates(spark.read.parquet(f"{out_path}/ingest/ratings"))
-    CUR.latest_per_cell(table.unionByName(deliveries)).write.mode("errorifexists").parquet(f"{out_path}/current")
-    cur = spark.read.parquet(f"{out_path}/current")
-    pairs = J.jaccard_similar_items(M.interactions(cur), 0.5, 300, 3)
-    pairs.write.mode("errorifexists").parquet(f"{out_path}/similar_pairs")
-    write_similar_pairs(spark.read.parquet(f"{out_path}/similar_pairs"), f"{out_path}/similar_pairs_text")
-    return spark.read.parquet(f"{out_path}/similar_pairs")
+    write_epoch(CUR.latest_per_cell(table.unionByName(deliveries)), f"{out_path}/current", run)
+    if not epoch_done(spark, f"{out_path}/similar_pairs", run):
+        current = read_epoch(spark, f"{out_path}/current", run)
+        write_epoch(J.jaccard_similar_items(M.interactions(current), 0.5, 300, 3), f"{out_path}/similar_pairs", run)
+    pairs = read_epoch(spark, f"{out_path}/similar_pairs", run)
+    if not epoch_done(spark, f"{out_path}/similar_pairs_text", run):
+        write_similar_pairs(pairs, new_attempt(f"{out_path}/similar_pairs_text", run))
+    return pairs
 
 
 def dedupe_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,10 +108,10 @@ def dedupe_view_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.dedupe_views(T.view_log(spark, tables_dir, V.VIEW_COLUMNS))
 
 
-def run_dedupe_view_log(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+def run_dedupe_view_log(spark: SparkSession, tables_dir: str, out_path: str, run: int = 0) -> DataFrame:
     """Batch job: write the de-duplicated log as a parquet table."""
-    dedupe_view_log(spark, tables_dir).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    write_epoch(dedupe_view_log(spark, tables_dir), out_path, run)
+    return read_epoch(spark, out_path, run)
 
 
 def item_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
