@@ -51,16 +51,16 @@ def matching_rule(rules: list[tuple[str, str, str]]) -> Column:
 def _prior_weight(units: DataFrame) -> DataFrame:
     """One row (weight): the beta prior's pseudo-count for units (n, bad, prior), by moments.
 
-    The excess of the squared deviations over binomial noise measures the real
-    differences between units; without any, the weight takes its upper limit.
+    The excess of a unit's squared deviation over binomial noise, for each pair of its pages,
+    measures the real differences between units. Every unit with two pages or more counts once,
+    so that one with very many pages cannot set the weight for all; without any excess, the
+    weight takes its upper limit.
     """
     noise = F.col("prior") * (1 - F.col("prior"))
-    sums = units.agg(F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2)).alias("spread"),
-                     F.sum(F.col("n") * noise).alias("binomial"),
-                     F.sum(F.col("n") * (F.col("n") - 1) * noise).alias("pairs"))
-    share = F.try_divide(F.col("spread") - F.col("binomial"), F.col("pairs"))
+    excess = F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) - F.col("n") * noise
+    share = F.try_divide(F.sum(excess / (F.col("n") * (F.col("n") - 1))), F.sum(noise))
     share = F.least(F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.001)), F.lit(0.5))
-    return sums.select((1 / share - 1).alias("weight"))
+    return units.where("n > 1").agg((1 / share - 1).alias("weight"))
 
 
 def host_posteriors(outcomes: DataFrame) -> DataFrame:

@@ -162,6 +162,17 @@ def test_url_rules_and_host_reputation(spark):
     assert got[8][3] == "block" and got[50][3] == "allow" and len(got) == len(urls)
 
 
+def test_a_host_with_very_many_pages_leaves_the_others_judged(spark):
+    """Made-up counts: 1,000 hosts with 60 pages each, a tenth of them wholly bad, and one with a third of all pages."""
+    host = F.when(F.col("id") < 60_000, F.concat(F.lit("h"), (F.col("id") % 1000).cast("string"))).otherwise("hot")
+    bad = F.when(F.col("id") < 60_000, F.col("id") % 10 == 0).otherwise(F.col("id") % 10 == 1).cast("int")
+    pages = spark.range(90_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://"), host, F.lit(".site.org/")).alias("url"),
+                                       bad.alias("bad"))
+    verdicts = host_reputation.judge_urls(pages, pages.select("page_id", "bad"), [])
+    blocked = {r.host for r in verdicts.where("verdict = 'block'").select("host").distinct().collect()}
+    assert blocked == {f"h{i}.site.org" for i in range(0, 1000, 10)}
+
+
 def test_crf_labels_languages_and_texts_without_letters(spark):
     rng = random.Random(4)
     syllables = {"xx": ["ba", "do", "ki"], "yy": ["mu", "ne", "so"]}
