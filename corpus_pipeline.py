@@ -15,7 +15,7 @@ from likewise.session import materialize
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach, and those too mixed to tell."""
+    """Drop documents in no language that the labelled ones teach; clean mixes of those languages stay."""
     return language_crf.keep_identified(docs, train=~is_held_out(5))
 
 

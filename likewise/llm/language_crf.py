@@ -141,11 +141,11 @@ def fit_crf(passages: list[tuple[str, str]], rounds: int = 30, rate: float = 0.5
 
 
 def label_texts(model: LanguageCrf, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, lang_pred, score) for record batches (doc_id, text)."""
+    """(doc_id, lang_pred, score, certainty) for record batches (doc_id, text)."""
     known: dict[str, int] = {}
     evidence = np.zeros((0, len(model.languages)))
     for batch in batches:
-        texts, names, scores = batch.column("text"), [], []
+        texts, names, scores, certain = batch.column("text"), [], [], []
         sizes = np.cumsum([0, *pc.fill_null(pc.binary_length(texts), 0).to_pylist()])
         for group in np.split(np.arange(len(texts)), np.searchsorted(sizes[1:], np.arange(GROUP_CHARS, sizes[-1], GROUP_CHARS))):
             if not len(group):
@@ -157,29 +157,32 @@ def label_texts(model: LanguageCrf, batches: Iterator[pa.RecordBatch]) -> Iterat
             new = list(known)[len(evidence):]
             evidence = np.concatenate([evidence, model.evidence(new)])
             lengths = np.array([len(x) for x in ids])
-            means = np.zeros((len(ids), len(model.languages)))
+            means, sure = np.zeros((len(ids), len(model.languages))), np.zeros(len(ids))
             if lengths.any():
                 full = lengths > 0
                 found, _ = marginals(evidence[np.fromiter(chain.from_iterable(ids), np.int64)], lengths[full], model.transitions)
                 starts = np.cumsum(lengths[full]) - lengths[full]
                 means[full] = np.add.reduceat(found, starts, axis=0) / lengths[full][:, None]
+                sure[full] = np.add.reduceat(found.max(axis=1), starts) / lengths[full]
             best = means.argmax(axis=1)
             names += [model.languages[b] if n else UNDETERMINED for b, n in zip(best, lengths)]
             scores += np.clip(means.max(axis=1), 0.0, 1.0).tolist()
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                         names=["doc_id", "lang_pred", "score"])
+            certain += np.clip(sure, 0.0, 1.0).tolist()
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                          pa.array(certain, pa.float64())], names=["doc_id", "lang_pred", "score", "certainty"])
 
 
 def identify_languages(docs: DataFrame, train: Column, sample_passages: int = 2000,
                        passage_chars: int = 300) -> DataFrame:
-    """One row per document: (doc_id, lang_pred, score).
+    """One row per document: (doc_id, lang_pred, score, certainty).
 
     The model learns from documents where ``train`` holds and ``lang`` is known: about
     ``sample_passages`` of them, spread by a hash of the id, give one passage of
     ``passage_chars`` characters each, from a place the hash picks. Texts that are null or have
     no letter are ``und`` with score 0, and so are all texts when nothing is labelled.
-    ``score`` is the mean probability of the language over the text's words. Repeated rows
-    give repeated rows.
+    ``score`` is the mean probability of the language over the text's words, ``certainty`` that
+    of each word's own best language: a clean mix of languages has a low score and a high
+    certainty. Repeated rows give repeated rows.
     """
     labelled = docs.where(train & F.col("lang").isNotNull() & F.col("text").isNotNull())
     total = labelled.count()
@@ -190,15 +193,23 @@ def identify_languages(docs: DataFrame, train: Column, sample_passages: int = 20
             .limit(2 * sample_passages).collect())
     model = fit_crf([(r["passage"], r["lang"]) for r in rows])
     if model is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(0.0).alias("certainty"))
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: label_texts(model, batches),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, certainty double")
 
 
-def keep_identified(docs: DataFrame, train: Column, min_score: float = 0.5, **options) -> DataFrame:
-    """The documents, with all their columns, whose language is identified with at least ``min_score``."""
+def keep_identified(docs: DataFrame, train: Column, min_score: float = 0.5, min_certainty: float = 0.75,
+                    **options) -> DataFrame:
+    """The documents, with all their columns, whose language or languages are identified.
+
+    Either one language has a score of at least ``min_score``, or the words are told apart with at
+    least ``min_certainty``, as in a clean text that mixes known languages. Words of an unknown
+    language are spread over the known ones without such certainty.
+    """
     found = (identify_languages(docs, train, **options)
-             .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+             .where((F.col("lang_pred") != UNDETERMINED)
+                    & ((F.col("score") >= min_score) | (F.col("certainty") >= min_certainty)))
              .select(F.col("doc_id").alias("_found")).distinct())
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_semi")

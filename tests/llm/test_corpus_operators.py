@@ -190,6 +190,20 @@ def test_crf_labels_languages_and_texts_without_letters(spark):
     assert language_crf.keep_identified(docs, F.col("doc_id") < 80).count() == 120
 
 
+def test_clean_texts_in_several_known_languages_are_kept(spark):
+    """Words made up of each language's own syllables; the last text has a third of its words in each language."""
+    rng = random.Random(5)
+    syllables = [["ba", "do", "ki"], ["mu", "ne", "so"], ["vi", "ra", "te"]]
+
+    def words(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+    texts = [words(i % 3, 30) for i in range(120)] + [" ".join(words(k, 20) for k in range(3))]
+    docs = _docs(spark, texts, {i: f"l{i % 3}" for i in range(120)})
+    mixed = language_crf.identify_languages(docs, F.lit(True)).where("doc_id = 120").first()
+    assert mixed.score < 0.5 and mixed.certainty > 0.9
+    assert language_crf.keep_identified(docs, F.lit(True)).count() == 121
+
+
 def test_mixture_meets_quotas_with_whole_passes_and_blocks(spark):
     sizes = {"big": 300, "mid": 60, "small": 10, None: 5}
     owner = {i: s for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))}
