@@ -173,24 +173,29 @@ def label_texts(model: LanguageCrf, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def identify_languages(docs: DataFrame, train: Column, sample_passages: int = 2000,
-                       passage_chars: int = 300) -> DataFrame:
+                       passage_chars: int = 300, language_passages: int = 30) -> DataFrame:
     """One row per document: (doc_id, lang_pred, score, certainty).
 
     The model learns from documents where ``train`` holds and ``lang`` is known: about
     ``sample_passages`` of them, spread by a hash of the id, give one passage of
-    ``passage_chars`` characters each, from a place the hash picks. Texts that are null or have
+    ``passage_chars`` characters each, from a place the hash picks. A language that would get
+    fewer than ``language_passages`` that way gives about so many, or all it has, so that every
+    labelled language is learned. Texts that are null or have
     no letter are ``und`` with score 0, and so are all texts when nothing is labelled.
     ``score`` is the mean probability of the language over the text's words, ``certainty`` that
     of each word's own best language: a clean mix of languages has a low score and a high
     certainty. Repeated rows give repeated rows.
     """
     labelled = docs.where(train & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    total = labelled.count()
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    even = sample_passages / max(sum(sizes.values()), 1)
+    shares = {lang: min(max(even, language_passages / n), 1.0) for lang, n in sizes.items()}
+    share = labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, _share double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000_000)) / 1e9
     place = (F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1).cast("int")
-    rows = (labelled.where(draw < sample_passages / max(total, 1)).orderBy(F.xxhash64("doc_id"), "lang")
+    rows = (labelled.join(F.broadcast(share), "lang").where(draw < F.col("_share")).orderBy(F.xxhash64("doc_id"), "lang")
             .select(F.substring("text", place, F.lit(passage_chars)).alias("passage"), "lang")
-            .limit(2 * sample_passages).collect())
+            .limit(2 * (sample_passages + language_passages * len(sizes))).collect())
     model = fit_crf([(r["passage"], r["lang"]) for r in rows])
     if model is None:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),

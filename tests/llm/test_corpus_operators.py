@@ -190,6 +190,16 @@ def test_crf_labels_languages_and_texts_without_letters(spark):
     assert language_crf.keep_identified(docs, F.col("doc_id") < 80).count() == 120
 
 
+def test_rare_languages_are_learned(spark):
+    """Words made up of each language's own syllables; one text in 100 is in the rare language."""
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices(["mu", "ne", "so"] if i % 100 == 7 else ["ba", "do", "ki"], k=3)) for _ in range(30))
+             for i in range(600)]
+    docs = _docs(spark, texts, {i: "rare" if i % 100 == 7 else "common" for i in range(600)})
+    found = language_crf.identify_languages(docs, F.lit(True), sample_passages=20).where("lang_pred = 'rare'")
+    assert {r.doc_id for r in found.collect()} == set(range(7, 600, 100))
+
+
 def test_clean_texts_in_several_known_languages_are_kept(spark):
     """Words made up of each language's own syllables; the last text has a third of its words in each language."""
     rng = random.Random(5)
