@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters, such as clauses in scripts without spaces, are cut into words of at most 40.
+LETTERS = re.compile(r"[^\W\d_]{1,40}")
 #: Texts are labelled in groups of about so many characters, and word evidence is kept for so many words.
 GROUP_CHARS = 8_000_000
 KNOWN_WORDS = 400_000
@@ -35,7 +36,7 @@ def word_features(word: str) -> list[str]:
     """Lexicon entry, prefixes, suffixes and character n-grams of a lower-cased word."""
     edged = f"<{word}>"
     return ["=" + word, edged[:2], edged[:3], edged[:4], edged[-2:], edged[-3:], edged[-4:],
-            *[edged[i:i + 3] for i in range(1, min(len(edged) - 3, 40))]]
+            *[edged[i:i + 3] for i in range(1, len(edged) - 3)]]
 
 
 @dataclass

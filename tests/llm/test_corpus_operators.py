@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +201,15 @@ def test_rare_languages_are_learned(spark):
     assert {r.doc_id for r in found.collect()} == set(range(7, 600, 100))
 
 
+def test_long_runs_of_letters_are_read_whole():
+    """Made-up clauses without spaces that differ only in their middle."""
+    clause = {lang: "ba" * 30 + middle * 20 + "do" * 10 for lang, middle in (("xx", "ki"), ("yy", "mu"))}
+    model = language_crf.fit_crf([(clause[lang], lang) for lang in ("xx", "yy") * 20], spliced=1)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["ba" * 32 + "ki" * 15 + "do" * 12, "ba" * 32 + "mu" * 15 + "do" * 12]})
+    found = next(language_crf.label_texts(model, iter([batch])))
+    assert found.column("lang_pred").to_pylist() == ["xx", "yy"] and min(found.column("score").to_pylist()) > 0.6
+
+
 def test_clean_texts_in_several_known_languages_are_kept(spark):
     """Words made up of each language's own syllables; the last text has a third of its words in each language."""
     rng = random.Random(5)
