@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likewise.llm import (containment, exact_dedup, host_reputation, language_crf, lattice_lm, mixture, simhash,
-                           sparse_suffixes, suffix_trees, token_counts)
+from likewise.llm import (collocations, containment, exact_dedup, host_reputation, importance_sampling, language_crf,
+                           lattice_lm, mixture, packing, simhash, sparse_suffixes, suffix_trees, token_counts)
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -88,3 +88,18 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw a training mix as large as the corpus, with sources evened out to 0.95 of the greatest entropy."""
     return mixture.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases of two or three words that occur at least ten times."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 1,024 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like those of the benchmark texts."""
+    return importance_sampling.draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
