@@ -10,6 +10,7 @@ document of a length takes the first slot of that length, and so on.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,11 +29,11 @@ from likewise.session import materialize
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 0
-#: No token of a byte-level vocabulary reaches over a space that a letter or digit follows.
-CHUNKS = re.compile(r" (?=[^\W_])")
-KNOWN_CHUNKS = 400_000
-CHUNK_CHARS = 40
 GROUP_PIECES = 100_000
+#: How byte-level tokenizers part a text before they merge bytes into tokens.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters outside the Latin script and common punctuation, about which Unicode versions may differ, and long gaps.
+UNUSUAL = re.compile("[^\t\n\r\x20-\x7E\u00A1-\u024F\u2010-\u2027\u2030-\u205E]|[\t\n\r ]{1000}")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -39,31 +41,31 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The tokens of a byte-level vocabulary as bytes: printable characters stand for themselves, others for the rest in order."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+
+
 class TextEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, with the ids of frequent words kept at hand."""
+    """Token ids of texts by a byte-level tokenizers definition.
+
+    Ordinary texts take a faster library that merges the same vocabulary to the same ids.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
-        first, *chunks = CHUNKS.split(text)
-        known = self.known
-        parts = [self._encode(first)]
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self._encode(" " + chunk)
-                if len(chunk) <= CHUNK_CHARS:
-                    known[chunk] = ids
-            parts.append(ids)
-        return b"".join(parts)
+        parts = json.loads(definition)
+        special = {token["content"] for token in parts["added_tokens"]}
+        ranks = byte_ranks({t: i for t, i in parts["model"]["vocab"].items() if t not in special})
+        self.fast = tiktoken.Encoding("fast", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if UNUSUAL.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.fast.encode_to_numpy(text, disallowed_special=())
 
 
 def token_pieces(docs: DataFrame, max_tokens: int, tokenizer: str | None = None) -> DataFrame:
@@ -73,18 +75,17 @@ def token_pieces(docs: DataFrame, max_tokens: int, tokenizer: str | None = None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
-        end_mark = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = encoder.encode(text.as_buffer().to_pybytes().decode("utf-8", "replace")) + end_mark
-                for start in range(0, len(ids), 4 * max_tokens):
-                    piece = ids[start:start + 4 * max_tokens]
+                ids = np.append(encoder.encode(text.as_py().decode("utf-8", "replace")), END_ID).astype("<u4")
+                for start in range(0, len(ids), max_tokens):
+                    piece = ids[start:start + max_tokens]
                     rows.append(row)
-                    starts.append(start // 4)
-                    lengths.append(len(piece) // 4)
+                    starts.append(start)
+                    lengths.append(len(piece))
                     sums.append(zlib.crc32(piece))
-                    totals.append(len(ids) // 4)
+                    totals.append(len(ids))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), *[pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)]],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
