@@ -29,10 +29,9 @@ PREFIXES = (1, 2, 4)
 FREQUENT = -1
 
 
-def pack(values: np.ndarray, width: int) -> bytes:
-    """Whole numbers as the low ``width`` bytes of their steps, all first bytes first: long runs of zeros compress away."""
-    steps = np.diff(values.astype(np.int64), prepend=0).astype("<i8")
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+def pack(steps: np.ndarray, width: int) -> bytes:
+    """Whole numbers as their low ``width`` bytes, all first bytes first: long runs of zeros compress away."""
+    return np.ascontiguousarray(steps.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def unpack(data: bytes, width: int) -> np.ndarray:
@@ -40,8 +39,22 @@ def unpack(data: bytes, width: int) -> np.ndarray:
     planes = np.frombuffer(data, np.uint8).reshape(width, -1)
     steps = np.zeros((planes.shape[1], 8), np.uint8)
     steps[:, :width] = planes.T
-    total = np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
-    return (total & np.uint64((1 << (8 * width)) - 1)).astype(np.int64) if width < 8 else total.view(np.int64)
+    return steps.view("<i8").ravel()
+
+
+def pack_places(docs: np.ndarray, starts: np.ndarray) -> tuple[bytes, bytes]:
+    """Places in documents, by id: each id as its distance from the last, each start from the last in its document."""
+    steps = np.diff(docs, prepend=0)
+    return pack(steps, 8), pack(np.where(steps == 0, np.diff(starts, prepend=0), starts), 4)
+
+
+def unpack_places(docs: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places that ``pack_places`` wrote."""
+    steps, places = unpack(docs, 8), unpack(starts, 4)
+    first = np.flatnonzero(np.r_[True, steps[1:] != 0])
+    total = np.cumsum(places)
+    starts_of = total - np.repeat(total[first] - places[first], np.diff(np.r_[first, len(steps)]))
+    return np.cumsum(steps), starts_of & 0xFFFFFFFF
 
 
 def _bins(words: WordBatch, depth: int, bits: int) -> Iterator[np.ndarray]:
@@ -53,8 +66,10 @@ def _bins(words: WordBatch, depth: int, bits: int) -> Iterator[np.ndarray]:
 def _groups(words: WordBatch, depth: int, bits: int, heavy: np.ndarray) -> np.ndarray:
     """The group of each suffix: the bin of its shortest prefix that is not too heavy."""
     group = np.full(len(words.words), FREQUENT)
-    for own in reversed(list(_bins(words, depth, bits))):
-        group = np.where(np.isin(own, heavy), group, own)
+    for own in _bins(words, depth, bits):
+        group = np.where((group == FREQUENT) & ~np.isin(own, heavy), own, group)
+        if (group != FREQUENT).all():
+            break
     return group
 
 
@@ -63,8 +78,9 @@ def _heavy_bins(source: DataFrame, depth: int, bits: int, group_suffixes: int) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in word_batches(batches):
             whole = words.left >= depth
-            used, n = np.unique(np.concatenate([own[whole] for own in _bins(words, depth, bits)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n)], names=["bin", "n"])
+            for own in _bins(words, depth, bits):
+                used, n = np.unique(own[whole], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n)], names=["bin", "n"])
 
     heavy = (source.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
              .where(F.col("n") > group_suffixes).select("bin").toPandas())
@@ -77,8 +93,7 @@ def _judge_group(rows: pd.DataFrame) -> pd.DataFrame:
     keys = np.zeros((len(windows), 8), np.uint8)
     keys[:, :7] = windows
     keys = keys.view("<u8").ravel()
-    docs = np.concatenate([unpack(d, 8) for d in rows["docs"]])
-    starts = np.concatenate([unpack(p, 4) for p in rows["starts"]])
+    docs, starts = (np.concatenate(x) for x in zip(*map(unpack_places, rows["docs"], rows["starts"])))
     order = np.lexsort((docs, keys))
     keys, docs, starts = keys[order], docs[order], starts[order]
     node = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -112,16 +127,15 @@ def repeated_windows(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_0
             whole = np.flatnonzero((words.left >= depth) & (group != FREQUENT))
             if not len(whole):
                 continue
-            order = whole[np.argsort(group[whole], kind="stable")]
-            window, doc = words.runs(depth), words.ids[words.row[order]]
+            order = whole[np.lexsort((words.ids[words.row[whole]], group[whole]))]
+            window, doc = words.runs(depth), words.ids[words.row[order]].astype(np.int64)
             cuts = np.flatnonzero(np.r_[True, np.diff(group[order]) != 0])
             parts = [order[a:b] for a, b in zip(cuts, np.r_[cuts[1:], len(order)])]
-            docs_of = np.split(doc, cuts[1:])
+            places = [pack_places(d, words.place[p].astype(np.int64)) for d, p in zip(np.split(doc, cuts[1:]), parts)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(group[order[cuts]]),
                  pa.array([np.ascontiguousarray(window[p].view(np.uint8).reshape(-1, 8)[:, :7].T).tobytes() for p in parts], pa.binary()),
-                 pa.array([pack(d, 8) for d in docs_of], pa.binary()),
-                 pa.array([pack(words.place[p], 4) for p in parts], pa.binary())],
+                 pa.array([d for d, _ in places], pa.binary()), pa.array([p for _, p in places], pa.binary())],
                 names=["part", "windows", "docs", "starts"])
 
     found = (source.mapInArrow(leaves, "part long, windows binary, docs binary, starts binary")
@@ -141,8 +155,8 @@ def repeated_windows(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_0
     return found.unionByName(rows.join(first, "window").where("doc_id > first").select("doc_id", F.array("start").alias("starts")))
 
 
-def remove_repeats(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_000_000) -> DataFrame:
-    """One row per document: (doc_id, n_words, n_removed, kept_sha256, kept_text).
+def remove_repeats(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_000_000, with_text: bool = True) -> DataFrame:
+    """One row per document: (doc_id, n_words, n_removed, kept_sha256) and, with ``with_text``, kept_text.
 
     A word goes when a window of ``depth`` words covers it whose words, in order, also begin somewhere
     in a document with a smaller id; windows are judged on the texts as they came. The words left
@@ -154,7 +168,7 @@ def remove_repeats(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_000
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes, removed, texts = [], [], []
+            sizes, removed, digests, texts = [], [], [], []
             for text, starts in zip(batch["text"], batch["starts"]):
                 words = text.split()
                 sizes.append(len(words))
@@ -167,11 +181,14 @@ def remove_repeats(docs: DataFrame, depth: int = 13, group_suffixes: int = 1_000
                     keep = np.cumsum(edge)[:len(words)] == 0
                     words = [w for w, k in zip(words, keep) if k]
                     removed.append(sizes[-1] - len(words))
-                texts.append(b" ".join(words))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "n_removed": removed,
-                                "kept_sha256": [hashlib.sha256(t).hexdigest() for t in texts],
-                                "kept_text": [t.decode("utf-8", "replace") for t in texts]})
+                kept = b" ".join(words)
+                digests.append(hashlib.sha256(kept).hexdigest())
+                if with_text:
+                    texts.append(kept.decode("utf-8", "replace"))
+            rows = pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "n_removed": removed, "kept_sha256": digests})
+            yield rows.assign(kept_text=texts) if with_text else rows
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     joined = text_bytes(docs).join(repeats, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "starts")
-    return joined.mapInPandas(cut, f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    columns = f"doc_id {id_type}, n_words long, n_removed long, kept_sha256 string"
+    return joined.mapInPandas(cut, columns + ", kept_text string" if with_text else columns)

@@ -6,6 +6,7 @@ every window of words in a few vector operations.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,8 @@ import pyarrow.compute as pc
 
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 2_000_000
+LONG_WORD = 256  # bytes; longer words are hashed one by one
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -23,6 +25,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the byte strings that begin at ``starts`` in ``data`` and have ``sizes`` bytes.
+
+    Eight bytes of all strings are taken in at a time, and mixed before the next eight.
+    """
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray((len(data) + 1,), np.dtype("<u8"), padded, 0, (1,))
+    found = mixed(sizes.astype(np.uint64) * FACTOR)
+    short = sizes <= LONG_WORD
+    alive, at = np.flatnonzero(short), 0
+    while len(alive):
+        unused = np.maximum(at + 8 - sizes[alive], 0).astype(np.uint64) * np.uint64(8)
+        step = eights[starts[alive] + at] << unused
+        found[alive] = mixed((found[alive] ^ step) * FACTOR)
+        at += 8
+        alive = alive[sizes[alive] > at]
+    for i in np.flatnonzero(~short):
+        digest = hashlib.blake2b(data[starts[i]:starts[i] + sizes[i]], digest_size=8).digest()
+        found[i] ^= np.frombuffer(digest, np.uint64)[0]
+    return found
+
+
 class WordBatch:
     """The words of some texts one after another: hash, text number, place in the text and words left from there."""
 
@@ -38,13 +62,7 @@ class WordBatch:
         solid = ~IS_SPACE[data]
         starts = np.flatnonzero(solid & (edge[:-1] | ~np.append(False, solid[:-1])))
         sizes = np.flatnonzero(solid & (edge[1:] | ~np.append(solid[1:], False))) + 1 - starts
-        self.words = np.zeros(len(starts), np.uint64)
-        alive, at = np.arange(len(starts)), 0
-        while len(alive):
-            self.words[alive] = self.words[alive] * FACTOR + data[starts[alive] + at] + np.uint64(1)
-            at += 1
-            alive = alive[sizes[alive] > at]
-        self.words = mixed(self.words)
+        self.words = word_hashes(data, starts, sizes)
         bounds = np.searchsorted(starts, offsets)
         self.lengths = np.diff(bounds)
         self.row = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
