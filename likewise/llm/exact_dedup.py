@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likewise.llm.text import lower_ascii
+from likewise.llm.text import lower_ascii, unused_names
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
@@ -41,8 +41,7 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents that stay, with all their columns: one row for each distinct text."""
     # One plain key for ids, null included, lets the last step reuse the join's partitions.
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = (exact_duplicates(docs, keep).where("kept")
-            .select(name.alias("_id"), F.col("text_sha256").alias("_sha")).distinct())
+    keys = unused_names(docs, "id_key", "text_key")
+    kept = exact_duplicates(docs, keep).where("kept").select(name.alias(keys[0]), F.col("text_sha256").alias(keys[1])).distinct()
     sha = F.sha2(lower_ascii(F.coalesce(F.col("text"), F.lit(""))), 256)
-    return (docs.withColumns({"_id": name, "_sha": sha}).join(kept, ["_id", "_sha"])
-            .dropDuplicates(["_id", "_sha"]).drop("_id", "_sha"))
+    return docs.withColumns(dict(zip(keys, (name, sha)))).join(kept, keys).dropDuplicates(keys).drop(*keys)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likewise.llm.text import lower_ascii
+from likewise.session import materialize
 
 LEVELS = ("suffix", "domain", "host")
 
@@ -70,7 +71,8 @@ def host_posteriors(outcomes: DataFrame) -> DataFrame:
     their domain's expectation. Every step after the first count works on one row
     per host.
     """
-    hosts = outcomes.groupBy(*LEVELS).agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    # Every level reads this table several times.
+    hosts = materialize(outcomes.groupBy(*LEVELS).agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
     overall = hosts.agg(F.try_divide(F.sum("bad") + F.lit(0.5), F.sum("n") + F.lit(1.0)).alias("mean"))
     parent = None
     for depth, level in enumerate(LEVELS):

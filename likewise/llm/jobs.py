@@ -77,7 +77,7 @@ def shared_long_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every passage of 13 words or more that an earlier document has; digests stand for the texts left."""
-    return suffix_trees.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept_text")
+    return suffix_trees.remove_repeats(_table(spark, tables_dir, "documents"), with_text=False)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

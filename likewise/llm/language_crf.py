@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from likewise.llm.text import unused_names
+
 UNDETERMINED = "und"
 #: Longer runs of letters, such as clauses in scripts without spaces, are cut into words of at most 40.
 LETTERS = re.compile(r"[^\W\d_]{1,40}")
@@ -32,6 +34,12 @@ GROUP_CHARS = 8_000_000
 KNOWN_WORDS = 400_000
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters in lower case; none if there is no letter, only signs such as ``²`` that count as word characters."""
+    words = LETTERS.findall((text or "").lower())
+    return words if any(w.isalpha() for w in words) or any(c.isalpha() for w in words for c in w) else []
+
+
 def word_features(word: str) -> list[str]:
     """Lexicon entry, prefixes, suffixes and character n-grams of a lower-cased word."""
     edged = f"<{word}>"
@@ -102,7 +110,7 @@ def fit_crf(passages: list[tuple[str, str]], rounds: int = 30, rate: float = 0.5
 
     Every ``spliced`` passages form one sequence. Returns None without any labelled word.
     """
-    parts = [(LETTERS.findall(text.lower()), lang) for text, lang in passages]
+    parts = [(words_of(text), lang) for text, lang in passages]
     parts = [(words, lang) for words, lang in parts if words]
     if not parts:
         return None
@@ -153,8 +161,7 @@ def label_texts(model: LanguageCrf, batches: Iterator[pa.RecordBatch]) -> Iterat
                 continue
             if len(known) > KNOWN_WORDS:
                 known, evidence = {}, evidence[:0]
-            ids = [[known.setdefault(w, len(known)) for w in LETTERS.findall((texts[int(i)].as_py() or "").lower())]
-                   for i in group]
+            ids = [[known.setdefault(w, len(known)) for w in words_of(texts[int(i)].as_py())] for i in group]
             new = list(known)[len(evidence):]
             evidence = np.concatenate([evidence, model.evidence(new)])
             lengths = np.array([len(x) for x in ids])
@@ -187,7 +194,7 @@ def identify_languages(docs: DataFrame, train: Column, sample_passages: int = 20
     of each word's own best language: a clean mix of languages has a low score and a high
     certainty. Repeated rows give repeated rows.
     """
-    labelled = docs.where(train & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.where(train & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     even = sample_passages / max(sum(sizes.values()), 1)
     shares = {lang: min(max(even, language_passages / n), 1.0) for lang, n in sizes.items()}
@@ -214,8 +221,9 @@ def keep_identified(docs: DataFrame, train: Column, min_score: float = 0.5, min_
     least ``min_certainty``, as in a clean text that mixes known languages. Words of an unknown
     language are spread over the known ones without such certainty.
     """
+    key, = unused_names(docs, "identified_id")
     found = (identify_languages(docs, train, **options)
              .where((F.col("lang_pred") != UNDETERMINED)
                     & ((F.col("score") >= min_score) | (F.col("certainty") >= min_certainty)))
-             .select(F.col("doc_id").alias("_found")).distinct())
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_semi")
+             .select(F.col("doc_id").alias(key)).distinct())
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(key)), "left_semi")

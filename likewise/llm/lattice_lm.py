@@ -38,6 +38,7 @@ FREQUENT_WORDS = 100_000
 PRIOR_WEIGHT = 1000.0  # pieces' worth of trust in the vocabulary's own scores
 STOP_SHARE = 0.25  # first guess of how often a word ends after a piece
 ADAPT_ROUNDS = 2
+MAX_GROUPS = 32
 
 
 class PieceLattice:
@@ -220,25 +221,29 @@ def word_table(docs: DataFrame, texts_per_group: list[int], scores: dict[str, fl
 
 
 def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = None, group_by: str = "lang",
-                    frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """One row per document id: (doc_id, n_tokens, n_known, train_tokens, base_score, score).
+                    frequent_words: int = FREQUENT_WORDS, max_groups: int = MAX_GROUPS) -> DataFrame:
+    """One row per document: (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of
     a word unigram with 0.1 added to every count. Tokens are the words, A-Z in lower case, and
-    one end. The models learn from documents where ``train`` holds. ``group_by`` names a column of
-    few values, such as the language; each value of the training texts gets word counts of its own, and a text's
-    probability is summed over the groups, so its own value is never read. Null and blank texts are
-    just an end. Rows that repeat an id are scored together; no documents, no rows.
+    one end. The models learn from documents where ``train`` holds. ``group_by`` names a column such as
+    the language; each of its ``max_groups`` most frequent values in the training texts gets word counts of its own, all others
+    share one group, and a text's probability is summed over the groups, so its own value is never read. Null and
+    blank texts are just an end. Rows with a repeated id or none are scored one by one; no documents, no rows.
     ``vocabulary`` is a sentencepiece model file readable on the driver.
     """
     training = F.coalesce(train, F.lit(False))
-    per_group = docs.where(training).groupBy(group_by).count().orderBy(group_by).collect() or [(None, 0)]
-    part = F.lit(-1)
-    for g, row in enumerate(per_group):
-        part = F.when(training & F.col(group_by).eqNullSafe(F.lit(row[0])), g).otherwise(part)
-    texts = docs.select("doc_id", lower_ascii(F.coalesce(F.col("text"), F.lit(""))).cast("binary").alias("text"),
+    per_group = docs.where(training).groupBy(F.col(group_by).alias("value")).agg(F.count(F.lit(1)).alias("texts"))
+    total = per_group.agg(F.sum("texts")).first()[0] or 0
+    frequent = per_group.orderBy(F.desc("texts"), "value").limit(max_groups).collect()
+    sizes = [row["texts"] for row in frequent]
+    if total > sum(sizes) or not sizes:
+        sizes.append(total - sum(sizes))
+    part = F.when(training, len(frequent)).otherwise(-1)
+    for g, row in enumerate(frequent):
+        part = F.when(training & F.col(group_by).eqNullSafe(F.lit(row["value"])), g).otherwise(part)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", lower_ascii(F.coalesce(F.col("text"), F.lit(""))).cast("binary").alias("text"),
                         part.alias("part"))
-    sizes = [row[1] for row in per_group]
     words, end, train_tokens, distinct = word_table(texts, sizes, load_scores(vocabulary_path(vocabulary)))
     top = words.orderBy(F.desc("uses"), "word").limit(frequent_words).toArrow()
     place = {word.encode(): i for i, word in enumerate(top["word"].to_pylist())}
@@ -249,30 +254,31 @@ def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = Non
     def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document a row of sums over its frequent words and its end, and a row for each other word."""
         for batch in batches:
-            ids, names, times, tokens, sums = [], [], [], [], []
+            rows, own, names, times, tokens, sums = [], [], [], [], [], []
             for at, text in enumerate(batch.column("text").to_pylist()):
                 words = text.split()
                 found = [place.get(word, -2) for word in words]
                 rare = Counter(word for word, i in zip(words, found) if i == -2)
                 spots = np.array([i for i in found if i != -2] + [len(known) - 1])
-                ids += [at] * (len(rare) + 1)
+                rows += [at] * (len(rare) + 1)
+                own += [None] * len(rare) + [at]
                 # No word has a space: the document's own row joins nothing and may land anywhere.
                 names += [w.decode("utf-8", "replace") for w in rare] + [f" {at}"]
                 times += [*rare.values(), 0]
                 tokens += [0] * len(rare) + [len(words) + 1]
                 sums += [None] * len(rare) + [known[spots].sum(axis=0, dtype=np.float64)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(ids, pa.int64())), pa.array(names, pa.string()),
+                [batch.column("row").take(pa.array(rows, pa.int64())), batch.column("doc_id").take(pa.array(own, pa.int64())), pa.array(names, pa.string()),
                  pa.array(times, pa.int64()), pa.array(tokens, pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
-                names=["doc_id", "word", "n", "tokens", "sums"])
+                names=["row", "doc_id", "word", "n", "tokens", "sums"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = texts.select("doc_id", "text").mapInArrow(
-        split_words, f"doc_id {id_type}, word string, n long, tokens long, sums array<double>")
+    parts = texts.select("row", "doc_id", "text").mapInArrow(
+        split_words, f"row long, doc_id {id_type}, word string, n long, tokens long, sums array<double>")
     each = [F.when(F.col("c") > 0, 1.0), F.log10(F.col("c") + 0.1), *[F.get("logs", F.lit(g)) for g in range(len(sizes))]]
     sums = [F.sum(F.coalesce(F.get("sums", F.lit(i)), F.col("n") * x, F.lit(0.0))).alias(f"s{i}") for i, x in enumerate(each)]
     scored = (parts.join(words.select("word", "c", "logs"), "word", "left")
-              .groupBy("doc_id").agg(F.sum("tokens").alias("n_tokens"), *sums))
+              .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"), *sums))
     parts_of = [F.col(f"s{g + 2}") + math.log10((n + 1) / (sum(sizes) + len(sizes))) for g, n in enumerate(sizes)]
     best = F.greatest(*parts_of, F.lit(-math.inf))
     return scored.select(

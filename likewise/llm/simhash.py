@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from likewise.llm.text import text_bytes
+from likewise.llm.text import text_bytes, unused_names
 from likewise.operators.components import connected_components
 from likewise.session import materialize
 
@@ -143,7 +143,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     Documents without an id are no copies of anything and stay.
     """
+    key, = unused_names(docs, "kept_id")
     kept = (near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("_id")).distinct())
-    with_id = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_id")).dropDuplicates(["_id"])
-    return with_id.drop("_id").unionByName(docs.where("doc_id is null"))
+            .select(F.col("doc_id").alias(key)).distinct())
+    with_id = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(key)).dropDuplicates([key])
+    return with_id.drop(key).unionByName(docs.where("doc_id is null"))

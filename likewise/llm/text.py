@@ -28,3 +28,13 @@ def words_of(text: Column) -> Column:
 def text_bytes(docs: DataFrame) -> DataFrame:
     """(doc_id, text) with the text as UTF-8 bytes, a null text as none: the input of Python tasks."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+
+
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores behind it as it takes to differ from every column of ``table``."""
+    taken, free = {c.lower() for c in table.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free

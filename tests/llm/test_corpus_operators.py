@@ -7,22 +7,24 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from likewise.llm import containment, exact_dedup, host_reputation, language_crf, mixture, simhash
-from likewise.llm import sparse_suffixes, suffix_trees
+from likewise.llm import sparse_suffixes, suffix_trees, token_counts, word_hashes
 from likewise.llm.token_counts import PieceTrie
 
-SCHEMA = "doc_id long, text string, lang string, source string, tokens string, starts string, words string"
+SCHEMA = ("doc_id long, text string, lang string, source string, tokens string, starts string, words string, _id string, "
+          "_sha string, _found string, _share string, found_id string, kept_id string, identified_id string, id_key string")
 ODD_TEXTS = [None, "", " \t\n", "one", "One", "é", "a " * 3000, "x" * 5000]
 
 
 def _docs(spark, texts, langs=None, sources=None):
     """Documents with columns whose names the operators use inside."""
-    return spark.createDataFrame([(i, t, (langs or {}).get(i), (sources or {}).get(i), "t", "s", "w")
+    return spark.createDataFrame([(i, t, (langs or {}).get(i), (sources or {}).get(i), *"tswxxxxxxxx")
                                   for i, t in enumerate(texts)], SCHEMA).repartition(3)
 
 
@@ -62,6 +64,14 @@ def test_repeats_are_removed_as_by_comparing_all_windows(spark, group_suffixes):
     assert got == want and any(n for _, n, _ in want.values())
 
 
+def test_packed_places_come_back():
+    """Ids of 0 at first, negative ones, and a repeated document, whose places begin anew."""
+    docs = np.array([0, 0, 0, 3, 3, 9, 2**62, 2**62])
+    starts = np.array([0, 70000, 4, 5, 6, 1, 0, 2**31 - 1])
+    for d in (docs, docs - 9, docs + 1):
+        assert all((a == b).all() for a, b in zip(suffix_trees.unpack_places(*suffix_trees.pack_places(d, starts)), (d, starts)))
+
+
 def test_shared_passages_are_the_runs_of_repeated_windows(spark):
     texts = _passages(seed=5)
     _, windows = _windows(texts, 50)
@@ -131,14 +141,17 @@ def test_near_duplicates_carry_fingerprints_and_smallest_ids(spark):
 def test_contained_items_equal_exact_containment(spark, broadcast_rows):
     texts = _passages(seed=7)
     rng = random.Random(1)
-    items = [" ".join((t or "").split()[s:s + rng.randint(3, 30)]) for t in texts[:30] for s in (3,)] + [None, "", "absent words only here now"]
+    items = [" ".join((t or "").split()[s:s + rng.randint(1, 30)]) for t in texts[:30] for s in (3,)] + [None, "", "absent words only here now"]
     items = [t and t.replace("ak", "zz", 1) for t in items]
 
-    def shingles(t):
+    def shingles(t, size):
         w = (t or "").lower().split()
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    want = {(i, j) for i, t in enumerate(texts) for j, q in enumerate(items)
-            if shingles(q) and len(shingles(q) & shingles(t)) / len(shingles(q)) >= 0.8}
+        return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)} if w else set()
+    want = set()
+    for j, q in enumerate(items):
+        size = min(5, len((q or "").split()))
+        runs = shingles(q, size)
+        want |= {(i, j) for i, t in enumerate(texts) if runs and len(runs & shingles(t, size)) / len(runs) >= 0.8}
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = _docs(spark, texts)
     got = containment.contained_items(docs, table, broadcast_rows=broadcast_rows)
@@ -182,11 +195,11 @@ def test_crf_labels_languages_and_texts_without_letters(spark):
         lang = "xx" if i % 2 else "yy"
         texts.append(" ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(30)))
         langs[i] = lang if i < 100 else None
-    texts += [None, "", "12 34 !"]
+    texts += [None, "", "12 34 !", "² ½", "①"]
     docs = _docs(spark, texts, langs)
     rows = {r.doc_id: r for r in language_crf.identify_languages(docs, F.col("doc_id") < 80).collect()}
     assert all(rows[i].lang_pred == ("xx" if i % 2 else "yy") and rows[i].score > 0.9 for i in range(120))
-    assert [(rows[i].lang_pred, rows[i].score) for i in (120, 121, 122)] == [("und", 0.0)] * 3
+    assert [(rows[i].lang_pred, rows[i].score) for i in range(120, 125)] == [("und", 0.0)] * 5
     assert {r.lang_pred for r in language_crf.identify_languages(docs, F.lit(False)).collect()} == {"und"}
     assert language_crf.keep_identified(docs, F.col("doc_id") < 80).count() == 120
 
@@ -270,7 +283,30 @@ def test_trie_finds_the_best_segmentation_of_every_word():
     assert trie.count("aé") == 3
 
 
+def test_items_of_a_thousand_words_are_found(spark):
+    rng = random.Random(3)
+    items = [" ".join(f"w{rng.randrange(5000)}" for _ in range(1000)) for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = _docs(spark, ["before " + t + " after" for t in items] + [t[:3000] for t in items])
+    assert {(r.doc_id, r.item_id) for r in containment.contained_items(docs, table).collect()} == {(i, i) for i in range(20)}
+
+
+def test_word_hashes_tell_long_and_similar_words_apart():
+    """Made-up words: Thue-Morse strings, which defeat plain polynomial hashes, near copies, and one of 3 MB."""
+    a, b = "a", "b"
+    for _ in range(12):
+        a, b = a + b, b + a
+    words = [a, b, "x" * 8, "x" * 7, "x" * 9, "x" * 255 + "y", "x" * 256, "x" * 257, "z" * 3_000_000, "z" * 2_999_999, "é", "è"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [w.encode() for w in (" ".join(words), "", " ".join(reversed(words)))]})
+    found = word_hashes.WordBatch(batch).words
+    assert len(set(found[:len(words)].tolist())) == len(words) and (found[:len(words)] == found[:len(words) - 1:-1]).all()
+
+
 @pytest.mark.parametrize("operator", [
+    token_counts.count_tokens,
+    lambda d: containment.drop_contaminated(d, d.sparkSession.createDataFrame([], "item_id long, text string")),
+    lambda d: host_reputation.judge_urls(d.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")),
+                                         d.select(F.col("doc_id").alias("page_id"), F.lit(1).alias("bad")), []),
     suffix_trees.remove_repeats, sparse_suffixes.shared_passages, exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates,
     mixture.mix_sources, lambda d: language_crf.identify_languages(d, F.lit(True))])
 def test_empty_tables_give_empty_results(spark, operator):

@@ -71,4 +71,7 @@ def test_documents_get_base_and_model_scores(spark, monkeypatch):
             assert rows[i].base_score == pytest.approx(base)
             assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
             assert rows[i].score < 0 and math.isfinite(rows[i].score)
+    same = docs.withColumn("doc_id", F.when(F.col("doc_id") < 3, 7))
+    again = lattice_lm.score_documents(same, F.lit(True), "unused", max_groups=1).collect()
+    assert sorted((r.n_tokens, r.doc_id == 7) for r in again) == sorted((len(w), i < 3) for i, w in enumerate(tokens))
     assert lattice_lm.score_documents(docs.where("doc_id < 0"), F.lit(True), "unused").count() == 0
