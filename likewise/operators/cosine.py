@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from likewise.functions.hashing import hash_coefficients, hashed_id, md5_prefix_int, plane_weight
 from likewise.operators.matrix import ITEM, USER, set_sizes
-from likewise.operators.minhash import (cooccurrence_counts, lsh_bands, lsh_candidates, minhash_signatures,
-                                         shared_counts, with_set_sizes)
+from likewise.operators.minhash import exact_pairs, lsh_bands, lsh_candidates, minhash_signatures, shared_counts
 from likewise.session import materialize
 
 
@@ -101,11 +100,11 @@ def neighbour_gaps(signatures: DataFrame, permutations: int = 18, beam: int = 15
 
 
 def exact_cosine_pairs(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """All pairs with cosine >= threshold, from exact co-occurrence counts: (id_a, id_b, n_common, similarity)."""
-    inter = materialize(inter)
-    co = with_set_sizes(cooccurrence_counts(inter), set_sizes(inter, ITEM, "n"))
-    return (co.select("id_a", "id_b", "n_common", cosine_of().alias("similarity"))
-            .where(F.col("similarity") >= F.lit(threshold)))
+    """All pairs with cosine >= threshold, found exactly: (id_a, id_b, n_common, similarity).
+
+    With c common users, c >= t * sqrt(n_a * n_b) and n_b >= c give c >= t^2 * n_a.
+    """
+    return exact_pairs(inter, threshold * threshold, cosine_of(), threshold)
 
 
 def verify_cosine(pairs: DataFrame, inter: DataFrame, threshold: float | None = 0.5,

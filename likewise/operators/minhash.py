@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from likewise.functions.hashing import PRIME, hash_coefficients, hashed_id
 from likewise.operators.matrix import ITEM, USER, set_sizes
+from likewise.operators.overlap import pairs_sharing
 from likewise.operators.pairs import member_pairs
 from likewise.session import materialize
 
@@ -187,15 +188,23 @@ def with_set_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
             .join(sizes.select(F.col(ITEM).alias("id_b"), F.col("n").alias("n_b")), "id_b"))
 
 
-def exact_jaccard_pairs(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """All pairs with Jaccard >= threshold, found exactly from co-occurrence counts."""
+def exact_pairs(inter: DataFrame, min_share: float, similarity: F.Column, threshold: float) -> DataFrame:
+    """(id_a, id_b, n_common, similarity) of all item pairs at ``threshold`` or more, found exactly.
+
+    A similar partner must share at least ``min_share`` of an item's users with it.
+    """
     inter = materialize(inter)
-    sizes = set_sizes(inter, ITEM, "n")
-    co = with_set_sizes(cooccurrence_counts(inter), sizes)
-    return (co.select("id_a", "id_b", "n_common", jaccard_of().alias("similarity"))
+    pairs = pairs_sharing(inter.withColumn("r", F.lit(1)), USER, ITEM, lambda n: F.greatest(F.lit(1), F.ceil(n * min_share - 1e-9)))
+    return (with_set_sizes(pairs.select("id_a", "id_b", "n_common"), set_sizes(inter, ITEM, "n"))
+            .select("id_a", "id_b", "n_common", similarity.alias("similarity"))
             .where(F.col("similarity") >= F.lit(threshold)))
 
 
+def exact_jaccard_pairs(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All pairs with Jaccard >= threshold, found exactly; each shares at least that part of both items' users."""
+    return exact_pairs(inter, threshold, jaccard_of(), threshold)
+
+
 def jaccard_similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes: int = 300,
                           rows_per_band: int = 3, seed: int = 5) -> DataFrame:
     """Item pairs at Jaccard >= threshold via min-wise hashing, each verified exactly.

@@ -3,7 +3,7 @@
 Correlations are built from sums (count, sum x, sum y, sum x^2, sum y^2,
 sum xy) aggregated per pair, so each pair is a partial aggregate and ANSI
 division errors on constant columns cannot occur. Pairs come from
-``member_pairs``, which splits hot keys (blockbuster items, power users).
+``pairs_sharing``, which does not pair up everybody who rated a blockbuster.
 Predictions are joins: targets to the mirrored weight graph, then point
 lookups of each neighbour's cell, so the work per target is its number of
 weighted neighbours, not the popularity of the item or activity of the user.
@@ -16,22 +16,17 @@ from pyspark.sql import functions as F
 
 from likewise.functions.stats import fold_out_of_range, pearson_from_sums
 from likewise.operators.matrix import ITEM, USER, leave_one_out_means
-from likewise.operators.pairs import member_pairs, mirror_edges
+from likewise.operators.overlap import pair_sums, pairs_sharing
+from likewise.operators.pairs import mirror_edges
 
 COMBINE_MODES = ("weighted", "last")
 
 
-def _active(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
-    """Cells of entities with at least ``min_overlap`` keys: only they can reach that overlap.
-
-    An exact pruning step before pair generation; it removes every pair that
-    involves a light user (or item) without changing any result.
-    """
-    if min_overlap <= 1:
-        return cells
-    enough = (cells.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= F.lit(min_overlap)).select(by))
-    return cells.join(enough, by, "left_semi")
+def _pairs(cells: DataFrame, by: str, min_overlap: int) -> tuple[DataFrame, tuple[str, str]]:
+    other = ITEM if by == USER else USER
+    prefix = by.split("_")[0]
+    out = (f"{prefix}_a", f"{prefix}_b")
+    return pairs_sharing(cells, other, by, lambda n: F.lit(min_overlap), out), out
 
 
 def corated_pairs(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
@@ -40,12 +35,8 @@ def corated_pairs(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
     ``cells`` holds one row per (user, item). Returns (<by>_a, <by>_b, n_common)
     named user_a/user_b or item_a/item_b.
     """
-    other = ITEM if by == USER else USER
-    prefix = by.split("_")[0]
-    out = (f"{prefix}_a", f"{prefix}_b")
-    pairs = member_pairs(_active(cells, by, min_overlap).select(other, by), other, by, out=out)
-    return (pairs.groupBy(*out).agg(F.count(F.lit(1)).alias("n_common"))
-            .where(F.col("n_common") >= F.lit(min_overlap)))
+    pairs, out = _pairs(cells, by, min_overlap)
+    return pairs.select(*out, "n_common")
 
 
 def pearson_weights(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
@@ -55,21 +46,11 @@ def pearson_weights(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
     fewer than ``min_overlap`` common keys or zero variance on a side get no
     weight. Returns (<prefix>_a, <prefix>_b, n_common, weight), a < b.
     """
-    other = ITEM if by == USER else USER
-    prefix = by.split("_")[0]
-    out = (f"{prefix}_a", f"{prefix}_b")
-    pairs = member_pairs(_active(cells, by, min_overlap).select(other, by, "r"), other, by,
-                         values=("r",), out=out)
-    return pearson_from_pairs(pairs, out, min_overlap)
-
-
-def pearson_from_pairs(pairs: DataFrame, out: tuple[str, str], min_overlap: int) -> DataFrame:
-    """Aggregate (a, b, r_a, r_b) rows into Pearson weights per pair."""
-    x, y = F.col("r_a"), F.col("r_b")
-    sums = pairs.groupBy(*out).agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
+    return weights_from_sums(*_pairs(cells, by, min_overlap), min_overlap)
+
+
+def weights_from_sums(sums: DataFrame, out: tuple[str, str], min_overlap: int) -> DataFrame:
+    """Pearson weights of pairs from their counts and sums; pairs without enough common keys or variance go."""
     n = F.col("n_common").cast("double")
     w = pearson_from_sums(n, F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     return (sums.where(F.col("n_common") >= F.lit(min_overlap))
@@ -88,7 +69,7 @@ def pearson_for_pairs(cells: DataFrame, pairs: DataFrame, min_overlap: int) -> D
     joined = (pairs.select("item_a", "item_b").distinct()
               .join(a_cells, "item_a")
               .join(b_cells, ["item_b", USER]))
-    return pearson_from_pairs(joined, ("item_a", "item_b"), min_overlap)
+    return weights_from_sums(pair_sums(joined, "item_a", "item_b"), ("item_a", "item_b"), min_overlap)
 
 
 def _combine(nb: DataFrame, keys: list[str], deviation: F.Column) -> DataFrame:

@@ -23,20 +23,23 @@ DEFAULT_BLOCK_ROWS = 2000
 
 
 def member_pairs(df: DataFrame, key: str, member: str, values: tuple[str, ...] = (),
-                 block_rows: int = DEFAULT_BLOCK_ROWS, out: tuple[str, str] = ("id_a", "id_b")) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, out: tuple[str, str] = ("id_a", "id_b"),
+                 degree: str | None = None) -> DataFrame:
     """Unordered member pairs per key: (key, id_a, id_b, <v>_a, <v>_b) with id_a < id_b.
 
     ``df`` must hold one row per (key, member). ``values`` are carried to both
-    sides with suffixes ``_a`` (the smaller member) and ``_b``.
+    sides with suffixes ``_a`` (the smaller member) and ``_b``. ``degree`` names a column with
+    each key's number of members, if ``df`` has one; such a frame is read twice and should be a written table.
     """
     a, b = out
-    # A key with one member has no pairs: its row is neither written nor joined.
-    deg = df.groupBy(key).agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") > 1)
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(block_rows))).cast("int")
-    # Both sides of the block join read one written copy of the blocked rows.
-    base = materialize(df.join(deg, key)
-                       .withColumn("_nb", blocks)
-                       .withColumn("_blk", F.pmod(F.xxhash64(F.col(member)), F.col("_nb")).cast("int")))
+    if degree is None:
+        # A key with one member has no pairs: its row is neither written nor joined.
+        degree = "_deg"
+        deg = df.groupBy(key).agg(F.count(F.lit(1)).alias(degree)).where(F.col(degree) > 1)
+        # Both sides of the block join read one written copy of the rows.
+        df = materialize(df.join(deg, key))
+    base = (df.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col(degree) / F.lit(block_rows))).cast("int"))
+            .withColumn("_blk", F.pmod(F.xxhash64(F.col(member)), F.col("_nb")).cast("int")))
     low = (base.withColumn("_j", F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)))
            .select(F.col(key), F.col("_blk").alias("_lo"), F.col("_j").alias("_hi"),
                    F.col(member).alias("_m1"), *[F.col(v).alias(f"_v1_{v}") for v in values]))
