@@ -16,11 +16,11 @@ import argparse
 import inspect
 import sys
 
-from likewise.plans import factorization, ingest, prediction, similarity
+from likewise.plans import csv_files, factorization, ingest, prediction, quality, reports, similarity, updates, viewing
 from likewise.session import build_session, checkpoint_root
 from likewise.streaming import jobs as streaming
 
-MODULES = (similarity, prediction, factorization, ingest, streaming)
+MODULES = (similarity, prediction, factorization, ingest, reports, quality, csv_files, updates, viewing, streaming)
 
 
 def available_jobs() -> dict:

@@ -65,9 +65,13 @@ def minhash_signatures(inter: DataFrame, num_hashes: int = 300, seed: int = 5,
     """
     a, b = np.array(hash_coefficients(num_hashes, seed), dtype=np.int64).T
     x = inter.where(F.col(item).isNotNull()).select(F.col(item).alias(ITEM), hashed_id(F.col(user)).alias("_x"))
-    partial = (x.hint("rebalance", ITEM).sortWithinPartitions(ITEM).mapInPandas(
-        _fold_minima(lambda rows: (np.multiply.outer(rows["_x"].to_numpy(dtype=np.int64), a) + b) % PRIME),
-        SIGNATURE_SCHEMA))
+    return fold_signatures(x, lambda rows: (np.multiply.outer(rows["_x"].to_numpy(dtype=np.int64), a) + b) % PRIME)
+
+
+def fold_signatures(rows: DataFrame, value_rows: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """(item_id, signature): the element-wise minimum of the values that ``value_rows`` gives for an item's rows."""
+    partial = (rows.hint("rebalance", ITEM).sortWithinPartitions(ITEM)
+               .mapInPandas(_fold_minima(value_rows), SIGNATURE_SCHEMA))
     return partial.repartition(ITEM).sortWithinPartitions(ITEM).mapInPandas(
         _fold_minima(lambda rows: np.stack(rows["signature"].to_numpy())), SIGNATURE_SCHEMA)
 

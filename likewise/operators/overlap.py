@@ -37,12 +37,14 @@ def pair_sums(rows: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def pairs_sharing(rows: DataFrame, key: str, member: str, need: Callable[[Column], Column],
-                  out: tuple[str, str] = ("id_a", "id_b"), direct_pairs: int = DIRECT_PAIRS) -> DataFrame:
+                  out: tuple[str, str] = ("id_a", "id_b"), direct_pairs: int = DIRECT_PAIRS,
+                  among: DataFrame | None = None) -> DataFrame:
     """Every pair of members that share at least as many keys as both need: (a, b, n_common, sx, sy, sxx, syy, sxy).
 
     Pairs that share fewer may be among them, with complete sums as well. ``rows`` holds (key, member, r), one row per key and member. ``need`` maps a member's number
     of keys to the number it must share with any partner, 1 at least. The sums run over the shared keys, x being the
-    value ``r`` of the member with the smaller id; sums that the caller doesn't read cost nothing.
+    value ``r`` of the member with the smaller id; sums that the caller doesn't read cost nothing. With ``among``, a
+    frame of members, only pairs with one of them count.
     """
     a, b = out
     members = (rows.groupBy(member).agg(F.count(F.lit(1)).alias("_n"))
@@ -50,8 +52,17 @@ def pairs_sharing(rows: DataFrame, key: str, member: str, need: Callable[[Column
     able = rows.select(key, member, "r").join(members, member)
     shared = able.groupBy(key).agg(F.count(F.lit(1)).alias("_popularity")).where("_popularity > 1")
     base = materialize(able.join(shared, key))
+    chosen = None if among is None else among.select(member).distinct().withColumn("_chosen", F.lit(True))
+
+    def pairs_of(table: DataFrame) -> DataFrame:
+        if chosen is None:
+            return pair_sums(member_pairs(table, key, member, ("r",), out=out, degree="_popularity"), a, b)
+        table = materialize(table.join(chosen, member, "left").withColumn("_chosen", F.coalesce("_chosen", F.lit(False))))
+        return pair_sums(member_pairs(table, key, member, ("r", "_chosen"), out=out, degree="_popularity")
+                         .where("_chosen_a or _chosen_b"), a, b)
+
     if (base.agg(F.sum(F.col("_popularity") - 1)).first()[0] or 0) <= 2 * direct_pairs:
-        return pair_sums(member_pairs(base, key, member, ("r",), out=out, degree="_popularity"), a, b)
+        return pairs_of(base)
     # A member leaves out whole classes of equally popular keys, so that all members cut the same order.
     popular_first = Window.partitionBy(member).orderBy(F.desc("_popularity"))
     limits = materialize(
@@ -61,7 +72,7 @@ def pairs_sharing(rows: DataFrame, key: str, member: str, need: Callable[[Column
                                       F.coalesce(F.max(F.when(F.col("_fits"), F.col("_out"))), F.lit(0)).alias("_left_out")))
     marked = base.join(limits.select(member, "_cut"), member)
     rare = materialize(marked.where("_popularity < _cut").select(key, member, "r", "_popularity"))
-    met = pair_sums(member_pairs(rare, key, member, ("r",), out=out, degree="_popularity"), a, b)
+    met = pairs_of(rare)
     sides = [limits.select(F.col(member).alias(m), F.col("_need").alias(f"_need_{s}"), F.col("_cut").alias(f"_cut_{s}"),
                            F.col("_left_out").alias(f"_left_out_{s}")) for m, s in ((a, "a"), (b, "b"))]
     lower = F.col("_cut_a") <= F.col("_cut_b")

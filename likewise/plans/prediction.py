@@ -111,6 +111,11 @@ def _attach(test: DataFrame, pred: DataFrame) -> DataFrame:
     return test.join(pred.select(USER, ITEM, "prediction", "n_neighbours"), [USER, ITEM], "left")
 
 
+def stable_weights(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
+    """Written Pearson weights rounded to 9 places, so that rounding noise decides nothing that compares them."""
+    return materialize(N.pearson_weights(cells, by, min_overlap).withColumn("weight", F.round("weight", 9)))
+
+
 def user_cf_predictions(spark: SparkSession, tables_dir: str, combine: str = "weighted") -> DataFrame:
     """Hold-out rows with user-based predictions and their neighbour counts."""
     train = train_rows(spark, tables_dir)
@@ -168,20 +173,14 @@ def recommend_items_user_cf(spark: SparkSession, tables_dir: str, k: int = 10) -
     """
     train = train_rows(spark, tables_dir)
     cells = materialize(M.rating_cells(train))
-    weights = N.pearson_weights(cells, USER, USER_MIN_OVERLAP).where(F.col("weight") != 0)
-    edges = mirror_edges(weights, "user_a", "user_b", USER, "_nb_id", ("weight",))
-    raters = (M.leave_one_out_means(cells).where(F.col("loo_mean").isNotNull())
-              .select(F.col(USER).alias("_nb_id"), ITEM, (F.col("r") - F.col("loo_mean")).alias("_d")))
-    nb = (edges.join(raters, "_nb_id")
-          .join(cells.select(USER, ITEM), [USER, ITEM], "left_anti"))
-    agg = nb.groupBy(USER, ITEM).agg(F.sum(F.col("weight") * F.col("_d")).alias("_num"),
-                                     F.sum(F.abs("weight")).alias("_den"))
-    means = M.mean_ratings(train, USER).select(USER, F.col("mean_rating").alias("_mean"))
-    scored = (agg.join(means, USER)
-              .select(USER, ITEM, fold_out_of_range(F.col("_mean") + F.col("_num") / F.col("_den"),
-                                                    F.col("_mean")).alias("score")))
-    top = top_k_per_group(scored, USER, [F.col("score").desc(), F.col(ITEM)], k, spread_by=ITEM)
-    return top.select(USER, F.col("rank").cast("int").alias("rank"), ITEM, "score")
+    weights = N.pearson_weights(cells, USER, USER_MIN_OVERLAP)
+    return N.recommend_user_based(cells, M.mean_ratings(train, USER), weights, k)
+
+
+def fold_of(folds: int) -> F.Column:
+    """(7u + 3i) mod ``folds`` of a row's user u and item i; remainders first, so that large ids don't overflow."""
+    user, item = (F.pmod(c, F.lit(folds)) for c in (USER, ITEM))
+    return F.pmod(user * 7 + item * 3, F.lit(folds)).cast("int")
 
 
 def user_based_cf_cross_validated(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
@@ -191,8 +190,7 @@ def user_based_cf_cross_validated(spark: SparkSession, tables_dir: str, folds: i
     from training rows outside the fold and predicts the fold's cells.
     """
     train = train_rows(spark, tables_dir)
-    fold_of = F.pmod(F.col(USER) * 7 + F.col(ITEM) * 3, F.lit(folds)).cast("int")
-    train = train.withColumn("fold", fold_of)
+    train = train.withColumn("fold", fold_of(folds))
     per_fold = []
     for f in range(folds):
         fit = train.where(F.col("fold") != f).drop("fold")

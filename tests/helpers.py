@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-PROJECT_TABLES = ("video_ratings", "holdout_ratings", "view_log", "rating_lines", "titles", "curated_pairs")
+PROJECT_TABLES = ("video_ratings", "holdout_ratings", "view_log", "rating_lines", "titles", "curated_pairs",
+                  "playback_stretches")
 
 
 def data_root() -> Path:
