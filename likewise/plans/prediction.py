@@ -244,6 +244,7 @@ def item_weights(spark: SparkSession, tables_dir: str, train: DataFrame, cells:
     pairs = _gate_pairs(spark, tables_dir, train, gate)
     if pairs is None:
         return N.pearson_weights(cells, ITEM, ITEM_MIN_OVERLAP)
+    pairs = materialize(pairs)
     w = N.pearson_for_pairs(cells, pairs, ITEM_MIN_OVERLAP)
     return w.join(pairs, ["item_a", "item_b"])
 
@@ -342,8 +343,11 @@ def method_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         m = error_metrics(_baseline_predictions(spark, tables_dir, kind))
         rows.append(m.select(F.lit(name).alias("method"), F.lit(None).cast("bigint").alias("n_with_neighbour"),
                              *METRIC_COLUMNS))
-    methods = (("user_cf", user_cf_predictions(spark, tables_dir, "weighted")),
-               ("user_cf_last", user_cf_predictions(spark, tables_dir, "last")),
+    train, test = train_rows(spark, tables_dir), T.holdout_ratings(spark, tables_dir)
+    cells = materialize(M.rating_cells(train))
+    weights = materialize(N.pearson_weights(cells, USER, USER_MIN_OVERLAP))
+    user_cf = {c: _attach(test, N.predict_user_based(cells, M.mean_ratings(train, USER), weights, test, c)) for c in N.COMBINE_MODES}
+    methods = (("user_cf", user_cf["weighted"]), ("user_cf_last", user_cf["last"]),
                ("item_cf_ungated", item_cf_predictions(spark, tables_dir, "none")),
                ("item_cf_train_gate", item_cf_predictions(spark, tables_dir, "train")))
     for name, scored in methods:

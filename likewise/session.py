@@ -52,8 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/likewise/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name under the checkpoint root.
+
+    All folders of one Spark application lie in one folder named for it, which may go once it has ended.
+    """
+    return f"{checkpoint_root(spark)}/likewise/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

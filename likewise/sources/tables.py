@@ -7,7 +7,6 @@ reads just those columns, and filters stay pushable to the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 
@@ -60,11 +59,3 @@ def rating_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who watched what: (item_id, user_id) of every view_log row."""
     return view_log(spark, tables_dir, ("item_id", "user_id"))
-
-
-def non_null(df: DataFrame, *cols: str) -> DataFrame:
-    """Rows whose given columns are all set."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
 from likewise.functions.hashing import PRIME, hash_coefficients, md5_prefix_int
@@ -9,7 +12,7 @@ from likewise.operators import cosine as C
 from likewise.operators import minhash as J
 from likewise.operators.evaluation import error_metrics
 from likewise.operators.pair_changes import apply_pair_changes, pair_changes
-from likewise.plans import prediction, reports
+from likewise.plans import factorization, ingest, prediction, reports
 from likewise.sources import text_files as CSV
 from tests.helpers import data_root
 
@@ -91,3 +94,39 @@ def test_short_csv_lines_raise_and_empty_fields_are_null(spark, tmp_folder):
     for read in (lambda p: CSV.read_interactions(spark, p, "none"), lambda p: CSV.read_truth_pairs(spark, p)):
         with pytest.raises(Exception, match="fewer than 2 fields"):
             read(f"{tmp_folder}/short").collect()
+
+
+def test_stopped_pair_update_is_finished_by_the_same_call(spark, tables, tmp_folder, monkeypatch):
+    def stop(*args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(reports, "apply_pair_changes", stop)
+        reports.run_similar_pairs_update(spark, tables, tmp_folder, 3)
+    want = sorted(map(tuple, ingest.nightly_similar_items_refresh(spark, tables).collect()))
+    for _ in range(2):
+        got = reports.run_similar_pairs_update(spark, tables, tmp_folder, 3)
+        assert sorted(map(tuple, got.collect())) == want and want
+
+
+def test_method_report_has_the_errors_of_each_job(spark, tables):
+    report = {r.method: r for r in prediction.method_comparison_report(spark, tables).collect()}
+    for method, job in (("user_cf_last", prediction.user_based_cf_last), ("item_cf_train_gate", prediction.item_based_cf_train_gate)):
+        want = error_metrics(job(spark, tables)).first()
+        assert (report[method].n_scored, report[method].rmse) == (want.n_scored, pytest.approx(want.rmse))
+
+
+def test_recommended_items_follow_from_the_factors(spark, tables):
+    """Every user's list equals scoring all unrated items, ties by the smaller id."""
+    model, train = factorization.fit(spark, tables)
+    factors = {(r.kind, r.id): np.array(r.features, np.float32) for r in model.factors().collect()}
+    rated, found = defaultdict(set), defaultdict(list)
+    for r in train.collect():
+        rated[r.user_id].add(r.item_id)
+    for r in model.recommend(train).orderBy("user_id", "rank").collect():
+        found[r.user_id].append((r.item_id, r.score))
+    items = sorted({i for own in rated.values() for i in own})
+    for user, own in rated.items():
+        scores = {i: float(factors["user", user] @ factors["item", i]) for i in items if i not in own}
+        assert [s for _, s in found[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-5)
+        assert all(scores[i] == pytest.approx(s, abs=1e-5) for i, s in found[user])
+        assert all(a[1] > b[1] or a[0] < b[0] for a, b in zip(found[user], found[user][1:]))
