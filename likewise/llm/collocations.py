@@ -1,6 +1,6 @@
 """Phrase collocations: word pairs, triples and longer runs that occur together more often than apart.
 
-Python tasks turn the words of a few megabytes of text into numbers ranked by frequency. The
+Python tasks turn the words of half a megabyte of text into numbers ranked by frequency. The
 pairs of such numbers form a square that is cut into tiles: the few tiles of frequent words
 hold most pairs and are counted with one dense array each, all others as sorted coordinates.
 Counted pairs are ranked by frequency again, so that a pair and its next word are once more
@@ -29,16 +29,16 @@ from likewise.session import materialize
 
 # Everything that ends a piece becomes a full stop; tabs and spaces only part words.
 BREAKS = bytes.maketrans(b",;:!?\n\v\f\r", b".........")
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 500_000
 TILE = 1024
-DENSE_SHARE = 16  # a tile is dense when it holds more than a sixteenth as many pairs as cells
+DENSE_SHARE = 64  # a tile is dense when it holds more than a 64th as many pairs as cells
 BITMAP_BITS = 27
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 BUCKET_BITS = 15  # Spark's bitmap functions cut positions into buckets of 32,768 bits
 
 
 def segments(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """(language, words) of a few megabytes at a time, A-Z in lower case; a word ``.`` ends each piece.
+    """(language, words) of half a megabyte at a time, A-Z in lower case; a word ``.`` ends each piece.
 
     Cuts fall between pieces, so memory grows only with the longest piece without punctuation.
     """
