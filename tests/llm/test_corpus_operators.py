@@ -302,6 +302,21 @@ def test_word_hashes_tell_long_and_similar_words_apart():
     assert len(set(found[:len(words)].tolist())) == len(words) and (found[:len(words)] == found[:len(words) - 1:-1]).all()
 
 
+def test_token_counts_add_up_the_best_segmentations(spark, monkeypatch):
+    """Made-up pieces of equal score, so that the best segmentation of a word has the fewest pieces."""
+    pieces = ["\u2581", "a", "b", "ab", "ba", "\u2581a", "aba", *(f"<0x{b:02X}>" for b in "é".encode())]
+    monkeypatch.setattr(token_counts, "load_scores", lambda path: dict.fromkeys(pieces, -1.0))
+
+    def fewest(word):
+        best = [0] + [99] * len(word)
+        for end in range(1, len(word) + 1):
+            best[end] = min([best[start] + 1 for start in range(end) if word[start:end] in pieces] or [best[end - 1] + 2])
+        return best[-1]
+    texts = [None, "", "abab ba", "aba  aba\nbbb a", "é ab", "ab " * 2000]
+    want = {i: (sum(fewest("\u2581" + w) for w in (t or "").split()), len((t or "").split())) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.n_tokens, r.n_words) for r in token_counts.count_tokens(_docs(spark, texts), "unused").collect()} == want
+
+
 @pytest.mark.parametrize("operator", [
     token_counts.count_tokens,
     lambda d: containment.drop_contaminated(d, d.sparkSession.createDataFrame([], "item_id long, text string")),
