@@ -36,7 +36,7 @@ def corated_pairs(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
     named user_a/user_b or item_a/item_b.
     """
     pairs, out = _pairs(cells, by, min_overlap)
-    return pairs.select(*out, "n_common")
+    return pairs.select(*out, "n_common").where(F.col("n_common") >= F.lit(min_overlap))
 
 
 def pearson_weights(cells: DataFrame, by: str, min_overlap: int) -> DataFrame:
