@@ -42,6 +42,13 @@ def test_pairs_with_enough_common_keys_get_complete_sums(spark, seed, direct, ne
     assert {pair: sums for pair, sums in got.items() if sums[0] >= max(goal[m] for m in pair)} == want and want
 
 
+def test_pairs_are_summed_where_they_are_found(spark, capsys):
+    rows = spark.createDataFrame([(k, m, 1.0) for m in range(9) for k in range(9)], "key long, member long, r double")
+    pairs = pairs_sharing(rows, "key", "member", lambda n: F.lit(6), direct_pairs=0)
+    pairs.explain()
+    assert "hashpartitioning(id_a" not in capsys.readouterr().out and pairs.count() == 36
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_similar_sets_equal_comparing_all_pairs(spark, monkeypatch, threshold):
     monkeypatch.setattr(overlap.pairs_sharing, "__defaults__", (("id_a", "id_b"), 0))
