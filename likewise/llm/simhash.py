@@ -6,6 +6,9 @@ they meet under one of the keys made of three blocks; distances are then
 checked in full. Equal fingerprints are merged first. A key with many
 fingerprints is cut into cells of bounded size that together hold every pair,
 and each cell reports one row per linked fingerprint, not its pairs.
+
+Tables that grow with the documents meet in merge joins: a broadcast would pass
+through the driver.
 """
 
 from __future__ import annotations
@@ -99,7 +102,7 @@ def close_links(prints: DataFrame, max_bits: int = 3, cell_rows: int = 1000) ->
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / cell_rows).cast("int")
     # Every two parts meet in one cell, which also compares each part with itself.
-    cells = (keyed.join(shared, "key").withColumn("parts", parts)
+    cells = (keyed.join(shared.hint("merge"), "key").withColumn("parts", parts)
              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .where("parts = 1 or part != other")
@@ -131,9 +134,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     nodes = materialize(marked.where("doc_id is not null")
                         .groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     groups = connected_components(close_links(nodes, max_bits))
-    named = (nodes.join(groups, "node", "left")
+    named = (nodes.join(groups.hint("merge"), "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (marked.join(named, "fingerprint", "left")
+    return (marked.join(named.hint("merge"), "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 

@@ -5,7 +5,9 @@ each round a node takes the smallest label among itself and its neighbours,
 then jumps to its label's label. Each round is two joins and a grouped min,
 and its result is written as a table under the shared checkpoint folder so lineage
 stays short and a lost executor recomputes one round, not the whole loop.
-Only the number of changed labels (a scalar) reaches the driver.
+Only the number of changed labels (a scalar) reaches the driver: the joins are
+merge joins, since a broadcast side passes through the driver, and its copies
+of all rounds would add up there.
 """
 
 from __future__ import annotations
@@ -27,17 +29,17 @@ def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b")
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
     labels = materialize(labels.withColumnRenamed("u", "node"))
     while True:
-        offered = (both.join(labels.withColumnRenamed("node", "v"), "v")
+        offered = (both.join(labels.withColumnRenamed("node", "v").hint("merge"), "v")
                    .groupBy("u").agg(F.min("label").alias("_offer")))
-        step = (labels.join(offered.withColumnRenamed("u", "node"), "node", "left")
+        step = (labels.join(offered.withColumnRenamed("u", "node").hint("merge"), "node", "left")
                 .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label")))
         # Read back from a table, the members of one giant component can be spread over tasks in the join.
         step = materialize(step)
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
+        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")).hint("merge"),
                             "label", "left")
                   .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
         jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+        changed = (jumped.join(labels.withColumnRenamed("label", "_old").hint("merge"), "node")
                    .where(F.col("label") != F.col("_old")).count())
         labels = jumped
         if changed == 0:

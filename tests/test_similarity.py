@@ -13,6 +13,7 @@ from likewise.operators import cosine as C
 from likewise.operators import matrix as M
 from likewise.operators import minhash as J
 from likewise.operators.pairs import member_pairs, top_k_per_group
+from likewise.operators import components
 from likewise.operators.components import connected_components
 from pyspark.sql import functions as F
 
@@ -148,3 +149,17 @@ def test_cosine_recall_report_counts_every_exact_pair(spark):
     for r in report.values():
         assert r.n_true == n_exact and r.n_found <= r.n_candidates and 0.0 <= r.recall <= 1.0
     assert report["minhash"].recall == 1.0
+
+
+def _plans_written(monkeypatch, module):
+    """Makes ``module`` print the plan of each table that it writes."""
+    write = module.materialize
+    monkeypatch.setattr(module, "materialize", lambda df: (df.explain(), write(df))[1])
+
+
+def test_components_send_no_table_through_the_driver(spark, monkeypatch, capsys):
+    _plans_written(monkeypatch, components)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "id_a long, id_b long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
