@@ -149,5 +149,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     key, = unused_names(docs, "kept_id")
     kept = (near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
             .select(F.col("doc_id").alias(key)).distinct())
-    with_id = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col(key)).dropDuplicates([key])
+    with_id = docs.where("doc_id is not null").join(kept.hint("merge"), F.col("doc_id") == F.col(key)).dropDuplicates([key])
     return with_id.drop(key).unionByName(docs.where("doc_id is null"))

@@ -137,6 +137,12 @@ def test_near_duplicates_carry_fingerprints_and_smallest_ids(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in rows.values()})
 
 
+def test_near_copies_are_dropped_without_a_broadcast(spark, capsys):
+    simhash.drop_near_duplicates(_docs(spark, ["one text", "one text", "another"])).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])
 def test_contained_items_equal_exact_containment(spark, broadcast_rows):
     texts = _passages(seed=7)
