@@ -49,6 +49,14 @@ def test_pairs_are_summed_where_they_are_found(spark, capsys):
     assert "hashpartitioning(id_a" not in capsys.readouterr().out and pairs.count() == 36
 
 
+def test_pairs_among_some_members(spark):
+    rows = spark.createDataFrame([(k, m, float(r)) for m, row in _ratings(3).items() for k, r in row.items()], "key long, member long, r double")
+    some = spark.createDataFrame([(3,), (40,), (40,), (999,)], "member long")
+    every, got = ({tuple(r) for r in pairs_sharing(rows, "key", "member", lambda n: F.lit(6), direct_pairs=0, among=among).collect()}
+                  for among in (None, some))
+    assert got == {r for r in every if {3, 40} & set(r[:2])} and got
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_similar_sets_equal_comparing_all_pairs(spark, monkeypatch, threshold):
     monkeypatch.setattr(overlap.pairs_sharing, "__defaults__", (("id_a", "id_b"), 0))
