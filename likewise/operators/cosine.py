@@ -10,14 +10,24 @@ Two candidate generators, both followed by the exact cosine c / sqrt(n_a n_b):
   permutations of the bits and paired when fewer than ``beam`` places apart
   (Ravichandran, Pantel and Hovy 2005).
 
-The sort needs no global ordering task: a permuted signature is an integer
-below 2^bits, so an item's position is the number of items with a smaller
-key (a running sum over at most 2^bits key counts per permutation) plus its
-rank among items with the same key.
+The sort needs no global ordering task: items with equal signatures are neighbours
+in every order, so an item's position is the number of items whose signature
+comes earlier (a running sum over at most 2^bits signatures per permutation)
+plus its rank among the items with its own signature.
+
+Neighbours far outnumber items, so only items travel: each one carries its
+positions in all orders, and a stretch of one order finds and counts its pairs
+in one task.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +36,12 @@ from likewise.operators.matrix import ITEM, USER, set_sizes
 from likewise.operators.minhash import exact_pairs, lsh_bands, lsh_candidates, minhash_signatures, shared_counts
 from likewise.session import materialize
 
+#: One task looks at so many places of a bit order at once.
+STRETCH = 4096
+
+# The function that finds near pairs is shipped to executors by value, as in ``minhash``.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def hyperplane_signatures(inter: DataFrame, bits: int = 20, seed: int = 5) -> DataFrame:
     """(item_id, bits): bit k is 1 when the item's projection on plane k is positive.
@@ -56,47 +72,77 @@ def permuted_keys(signatures: DataFrame, bits: int = 20, permutations: int = 18,
             .select("perm", ITEM, key.alias("key")))
 
 
-def sorted_positions(keys: DataFrame) -> DataFrame:
-    """(perm, item_id, pos): position of each item when sorted by (key, item_id)."""
-    per_key = keys.groupBy("perm", "key").agg(F.count(F.lit(1)).alias("_n"))
+def sorted_positions(signatures: DataFrame, bits: int = 20, permutations: int = 18, seed: int = 5) -> DataFrame:
+    """(item_id, places): position of each item in every bit order, sorted by (permuted signature, item_id)."""
+    counts = signatures.groupBy("bits").agg(F.count(F.lit(1)).alias("_n"))
+    # A signature takes the place of an item here, so that ``permuted_keys`` reads each signature once.
+    keys = permuted_keys(counts.select(F.struct("bits", "_n").alias(ITEM), "bits"), bits, permutations, seed)
     before = Window.partitionBy("perm").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_key.select("perm", "key", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("perm", "key").orderBy(ITEM)
-    return (keys.join(starts, ["perm", "key"])
-            .select("perm", ITEM, (F.col("_start") + F.row_number().over(within) - 1).alias("pos")))
-
+    starts = (keys.select("perm", f"{ITEM}.bits", F.coalesce(F.sum(f"{ITEM}._n").over(before), F.lit(0)).alias("_start"))
+              .groupBy("bits").agg(F.sort_array(F.collect_list(F.struct("perm", "_start"))).alias("_starts")))
+    rank = F.row_number().over(Window.partitionBy("bits").orderBy(ITEM)) - 1
+    return (signatures.select(ITEM, "bits", rank.alias("_rank")).join(starts, "bits")
+            .select(ITEM, F.transform("_starts", lambda s: (s["_start"] + F.col("_rank")).cast("int")).alias("places")))
+
+
+def _near_in_stretch(beam: int, stretch: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs of one stretch of one bit order that are not near each other in an earlier order."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        perm, first = rows["perm"][0].as_py(), rows["_stretch"][0].as_py() * stretch
+        ids = rows[ITEM].to_numpy()
+        places = rows["places"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        order = np.argsort(places[:, perm])
+        ids, places = ids[order], np.ascontiguousarray(places[order].T)
+        own = int(np.searchsorted(places[perm], first + stretch))
+        found = []
+        for apart in range(1, min(beam, len(ids))):
+            n = min(own, len(ids) - apart)
+            gaps = np.abs(places[:, apart:apart + n] - places[:, :n])
+            near = gaps < beam
+            new = np.flatnonzero(~near[:perm].any(axis=0))
+            a, b = ids[new], ids[new + apart]
+            found.append((np.minimum(a, b), np.maximum(a, b), near[:, new].sum(axis=0), gaps[:, new].min(axis=0)))
+        if found:
+            columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id_a", "id_b", "n_perms", "gap"])
+
+    return pairs
+
+
+def near_pairs(positions: DataFrame, beam: int) -> DataFrame:
+    """(id_a, id_b, n_perms, gap): item pairs fewer than ``beam`` places apart in some bit order.
+
+    ``n_perms`` counts these orders and ``gap`` is the least distance in any. Each order is cut into stretches; the
+    first items of a stretch are also copied to the one before it, so every pair meets in the stretch of its earlier
+    item. A pair that is near in several orders is returned by the first of them.
+    """
+    stretch = max(STRETCH, beam)
+    at = positions.select(ITEM, "places", F.posexplode("places").alias("perm", "_place"))
+    own = F.floor(F.col("_place") / F.lit(stretch)).cast("int")
+    copied = (F.col("_place") % stretch < beam - 1) & (own > 0)
+    at = at.select(ITEM, "places", "perm", F.explode(F.when(copied, F.array(own, own - 1)).otherwise(F.array(own))).alias("_stretch"))
+    return at.groupBy("perm", "_stretch").applyInArrow(
+        _near_in_stretch(beam, stretch), "id_a long, id_b long, n_perms long, gap long")
 
-def _near_places(signatures: DataFrame, permutations: int, beam: int, seed: int, bits: int) -> DataFrame:
-    """(id_a, id_b, perm, gap): item pairs fewer than ``beam`` places apart, once for each bit order.
 
-    Positions are cut into blocks of ``beam``; a pair closer than ``beam`` lies
-    in one block or two adjacent blocks, so it is found by an equi-join on
-    (perm, block) against each row copied into its own and the previous block.
-    Within one order a pair is emitted once, from its earlier position.
-    """
-    pos = sorted_positions(permuted_keys(signatures, bits, permutations, seed))
-    pos = pos.withColumn("blk", F.floor(F.col("pos") / F.lit(beam)).cast("bigint"))
-    left = pos.select("perm", "blk", F.col(ITEM).alias("_i1"), F.col("pos").alias("_p1"))
-    right = (pos.select("perm", F.explode(F.array(F.col("blk"), F.col("blk") - 1)).alias("blk"),
-                        F.col(ITEM).alias("_i2"), F.col("pos").alias("_p2")))
-    near = (left.join(right, ["perm", "blk"])
-            .where((F.col("_p2") > F.col("_p1")) & (F.col("_p2") - F.col("_p1") < F.lit(beam))))
-    return near.select(F.least("_i1", "_i2").alias("id_a"), F.greatest("_i1", "_i2").alias("id_b"), "perm",
-                       (F.col("_p2") - F.col("_p1")).alias("gap"))
+def gaps_of_pairs(pairs: DataFrame, positions: DataFrame) -> DataFrame:
+    """(id_a, id_b, gap): the least distance of given item pairs in any bit order."""
+    a, b = (positions.select(F.col(ITEM).alias(f"id_{x}"), F.col("places").alias(f"_{x}")) for x in "ab")
+    gap = F.array_min(F.zip_with("_a", "_b", lambda x, y: F.abs(x - y)))
+    return pairs.join(a, "id_a").join(b, "id_b").select("id_a", "id_b", gap.cast("long").alias("gap"))
 
 
 def sorted_neighbour_candidates(signatures: DataFrame, permutations: int = 18, beam: int = 150,
                                 seed: int = 5, bits: int = 20) -> DataFrame:
     """(id_a, id_b, n_perms): item pairs fewer than ``beam`` places apart, and in how many bit orders."""
-    return (_near_places(signatures, permutations, beam, seed, bits)
-            .groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("n_perms")))
+    return near_pairs(sorted_positions(signatures, bits, permutations, seed), beam).select("id_a", "id_b", "n_perms")
 
 
 def neighbour_gaps(signatures: DataFrame, permutations: int = 18, beam: int = 150,
                    seed: int = 5, bits: int = 20) -> DataFrame:
     """(id_a, id_b, gap): the same pairs with their least distance in any bit order."""
-    return (_near_places(signatures, permutations, beam, seed, bits)
-            .groupBy("id_a", "id_b").agg(F.min("gap").alias("gap")))
+    return near_pairs(sorted_positions(signatures, bits, permutations, seed), beam).select("id_a", "id_b", "gap")
 
 
 def exact_cosine_pairs(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
