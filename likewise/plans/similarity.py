@@ -235,24 +235,19 @@ def cosine_search_recall_report(spark: SparkSession, tables_dir: str) -> DataFra
     pairs each candidate generator reaches and how many candidates it checks.
     """
     inter = materialize(rating_interactions(spark, tables_dir))
-    exact = (J.with_set_sizes(J.cooccurrence_counts(inter), M.set_sizes(inter, M.ITEM, "n"))
-             .select("id_a", "id_b", C.cosine_of().alias("similarity"))
-             .where(F.col("similarity") >= COSINE_THRESHOLD)
-             .select("id_a", "id_b", F.lit(True).alias("_true")))
-    methods = {
-        "minhash": J.lsh_candidates(J.lsh_bands(J.minhash_signatures(inter), 2)),
-        "hyperplane": C.sorted_neighbour_candidates(C.hyperplane_signatures(inter, 20), 18, 150),
-    }
-    out = None
-    for name, cand in methods.items():
-        labelled = (cand.select("id_a", "id_b", F.lit(True).alias("_cand"))
-                    .join(exact, ["id_a", "id_b"], "full_outer"))
-        row = labelled.agg(
-            F.lit(name).alias("method"),
-            F.count_if(F.col("_true").isNotNull()).cast("bigint").alias("n_true"),
-            F.count_if(F.col("_cand").isNotNull()).cast("bigint").alias("n_candidates"),
-            F.count_if(F.col("_cand").isNotNull() & F.col("_true").isNotNull()).cast("bigint").alias("n_found"))
-        out = row if out is None else out.unionByName(row)
+    exact = materialize(J.with_set_sizes(J.cooccurrence_counts(inter), M.set_sizes(inter, M.ITEM, "n"))
+                        .select("id_a", "id_b", C.cosine_of().alias("similarity"))
+                        .where(F.col("similarity") >= COSINE_THRESHOLD).select("id_a", "id_b"))
+    minhash = (J.lsh_candidates(J.lsh_bands(J.minhash_signatures(inter), 2)).select("id_a", "id_b", F.lit(True).alias("_cand"))
+               .join(exact.withColumn("_true", F.lit(True)), ["id_a", "id_b"], "full_outer")
+               .agg(F.lit("minhash").alias("method"), F.count("_true").alias("n_true"), F.count("_cand").alias("n_candidates"),
+                    F.count_if(F.col("_cand") & F.col("_true")).alias("n_found")))
+    signatures = materialize(C.hyperplane_signatures(inter, 20))
+    # These candidates far outnumber the items: they are counted where they are found, and the exact pairs look up their distance.
+    near = C.sorted_neighbour_candidates(signatures, 18, 150).agg(F.count(F.lit(1)).alias("n_candidates"))
+    found = (C.gaps_of_pairs(exact, C.sorted_positions(signatures, 20, 18))
+             .agg(F.count(F.lit(1)).alias("n_true"), F.count_if(F.col("gap") < 150).alias("n_found")))
+    out = minhash.unionByName(near.crossJoin(found).withColumn("method", F.lit("hyperplane")))
     return out.select("method", "n_true", "n_candidates", "n_found",
                       F.try_divide(F.col("n_found").cast("double"), F.col("n_true").cast("double")).alias("recall"))
 
