@@ -80,3 +80,17 @@ def test_weights_do_not_depend_on_partitioning(spark):
     b = sorted(tuple(r) for r in N.pearson_weights(M.rating_cells(train.repartition(7)), "user_id", 3).collect())
     assert [x[:3] for x in a] == [x[:3] for x in b]
     assert [x[3] for x in a] == pytest.approx([x[3] for x in b])
+
+
+def test_targets_start_from_the_side_with_fewer_rows(spark, monkeypatch):
+    """User 0 has many neighbours and item 1 few raters; user 9 has one neighbour and item 2 many raters."""
+    written = []
+    monkeypatch.setattr(N, "materialize", lambda df: written.append(df) or df)
+    edges = [(0, v, v / 10) for v in range(1, 9)] + [(9, 3, 0.5)]
+    cells = [(1, 1, 4.0), (2, 1, 2.0)] + [(v, 2, float(v)) for v in range(1, 9)]
+    found = N._neighbour_cells(spark.createDataFrame([(0, 1), (9, 2), (9, 1), (7, 1)], "user_id long, item_id long"),
+                               spark.createDataFrame(edges, "user_id long, _nb_id long, weight double"),
+                               spark.createDataFrame(cells, "_nb_id long, item_id long, r double"), "user_id", "item_id")
+    got = sorted((r.user_id, r.item_id, r._nb_id, r.weight, r.r) for r in found.collect())
+    assert got == [(0, 1, 1, 0.1, 4.0), (0, 1, 2, 0.2, 2.0), (9, 2, 3, 0.5, 3.0)]
+    assert {(r.user_id, r.item_id): r._by_edges for r in written[0].collect()} == {(0, 1): False, (9, 2): True, (9, 1): True}
