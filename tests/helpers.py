@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -104,3 +105,18 @@ def compare_rows(got_cols, got, want_cols, want, tol: float = 1e-6) -> str | Non
     if bad:
         return f"{len(bad)} rows differ, e.g. {bad[0][0]} vs {bad[0][1]}"
     return None
+
+
+def shuffle_files(spark) -> set[str]:
+    """The shuffle data files on the disks of a session on one machine."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = (files.apply(i).getName() for i in range(files.size()))
+    return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def new_shuffle_files(spark, before: set[str], seconds: float = 20) -> set[str]:
+    """The shuffle files that stay although they were not there ``before``; Spark deletes files in the background."""
+    end = time.time() + seconds
+    while (new := shuffle_files(spark) - before) and time.time() < end:
+        time.sleep(0.2)
+    return new

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from likewise.operators import factorization as A
 from likewise.operators.factorization import minmax_rescale
+from likewise.plans import factorization as plans
+from likewise.session import materialize
+from tests.helpers import new_shuffle_files, shuffle_files
 
 R = "user_id long, item_id long, rating double"
 BIG = 2**40  # ids beyond 32 bits
@@ -78,3 +81,22 @@ def test_dense_index_keeps_every_id_when_later_reads_split_files_differently(spa
                     "spark.sql.files.maxPartitionBytes"):
             spark.conf.unset(key)
     assert tuple(got) == (20000, 20000, 0, 19999)
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    table = materialize(_train(spark).repartition(3).groupBy("user_id").count())
+    assert not new_shuffle_files(spark, before)
+    assert table.count() == 30
+
+
+def test_rank_search_keeps_the_files_of_no_fit(spark, monkeypatch, tmp_folder):
+    monkeypatch.setattr(plans, "SEARCH_RANKS", (2,))
+    monkeypatch.setattr(plans, "SEARCH_REGS", (0.1, 0.5))
+    train = _train(spark)
+    train.write.parquet(f"{tmp_folder}/video_ratings.parquet")
+    train.limit(9).write.parquet(f"{tmp_folder}/holdout_ratings.parquet")
+    before = shuffle_files(spark)
+    found = plans.als_rank_search(spark, tmp_folder)
+    assert not new_shuffle_files(spark, before)
+    assert sorted((r["rank"], r.reg, r.n_scored) for r in found.collect()) == [(2, 0.1, 9), (2, 0.5, 9)]
