@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from likewise.functions.stats import fold_estimates, fold_out_of_range
 from likewise.operators import matrix as M
+from likewise.operators import neighbour_lists
 from likewise.operators import neighbourhood as N
 
 R = "user_id long, item_id long, rating double"
@@ -94,3 +99,38 @@ def test_targets_start_from_the_side_with_fewer_rows(spark, monkeypatch):
     got = sorted((r.user_id, r.item_id, r._nb_id, r.weight, r.r) for r in found.collect())
     assert got == [(0, 1, 1, 0.1, 4.0), (0, 1, 2, 0.2, 2.0), (9, 2, 3, 0.5, 3.0)]
     assert {(r.user_id, r.item_id): r._by_edges for r in written[0].collect()} == {(0, 1): False, (9, 2): True, (9, 1): True}
+
+
+@pytest.mark.parametrize("blocks", [None, 7])
+def test_recommended_items_equal_scoring_every_item(spark, monkeypatch, capsys, blocks):
+    if blocks:
+        for name in ("BLOCK_EDGES", "BLOCK_CELLS", "MEETINGS_AT_ONCE"):
+            monkeypatch.setattr(neighbour_lists, name, 60)
+    rng = random.Random(4)
+    table = {u: {i: float(rng.randint(1, 5)) for i in range(25) if rng.random() < 0.4} for u in range(20)} | {20: {3: 4.0}}
+    weights = {(a, b): rng.choice([-0.5, 0.0, 0.25, 0.9]) for a in range(21) for b in range(a + 1, 21) if rng.random() < 0.5}
+    want = []
+    for u, own in table.items():
+        sums, mean = {}, sum(own.values()) / len(own)
+        for v, theirs in table.items():
+            w = weights.get((min(u, v), max(u, v)), 0)
+            if w and len(theirs) > 1:
+                for i, r in theirs.items():
+                    num, den = sums.get(i, (0, 0))
+                    sums[i] = num + w * (r - (sum(theirs.values()) - r) / (len(theirs) - 1)), den + abs(w)
+        scores = {i: round(mean + num / den, 9) for i, (num, den) in sums.items() if i not in own}
+        scores = {i: s - mean / 2 if s > 5 else s + mean / 2 if s < 0 else s for i, s in scores.items()}
+        best = sorted(scores, key=lambda i: (-round(scores[i], 9), i))[:4]
+        want += [(u, rank, i, pytest.approx(scores[i])) for rank, i in enumerate(best, 1)]
+    train = spark.createDataFrame([(u, i, r) for u, own in table.items() for i, r in own.items()], R)
+    edges = spark.createDataFrame([(*pair, w) for pair, w in weights.items()], "user_a long, user_b long, weight double")
+    found = N.recommend_user_based(M.rating_cells(train), M.mean_ratings(train, "user_id"), edges, 4, 9)
+    assert sorted(tuple(r) for r in found.collect()) == want
+    found.explain()
+    assert "partial_sum((weight" not in capsys.readouterr().out
+
+
+def test_folding_arrays_equals_folding_columns(spark):
+    rows = [(e, m) for e in (-2.0, -1 / 1024, 0.0, 1 / 1024, 2.123456789499, 5.0, 5.0000000004, 5.1, 7.25) for m in (1.5, 4.1)]
+    folded = spark.createDataFrame(rows, "e double, m double").select("e", "m", fold_out_of_range(F.col("e"), F.col("m")).alias("f")).toPandas()
+    assert fold_estimates(folded.e.to_numpy(), folded.m.to_numpy()).tolist() == folded.f.tolist()
