@@ -101,6 +101,15 @@ def test_targets_start_from_the_side_with_fewer_rows(spark, monkeypatch):
     assert {(r.user_id, r.item_id): r._by_edges for r in written[0].collect()} == {(0, 1): False, (9, 2): True, (9, 1): True}
 
 
+def test_neighbours_are_summed_before_predictions_are_used(spark, capsys):
+    """A report on several predictions must not hold the neighbours of all of them at once."""
+    train = _user_table(spark)
+    cells = M.rating_cells(train)
+    pred = N.predict_user_based(cells, M.mean_ratings(train, "user_id"), N.pearson_weights(cells, "user_id", 6), train)
+    pred.explain()
+    assert "weight" not in capsys.readouterr().out and pred.count() == train.count()
+
+
 @pytest.mark.parametrize("blocks", [None, 7])
 def test_recommended_items_equal_scoring_every_item(spark, monkeypatch, capsys, blocks):
     if blocks:
