@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from likewise.operators import overlap
 from likewise.operators.cosine import exact_cosine_pairs
 from likewise.operators.minhash import exact_jaccard_pairs
-from likewise.operators.overlap import pairs_sharing
+from likewise.operators.overlap import packed_rows, pairs_sharing
 
 SUMS = ("n_common", "sx", "sy", "sxx", "syy", "sxy")
 
@@ -49,6 +49,16 @@ def test_pairs_are_summed_where_they_are_found(spark, capsys):
     assert "hashpartitioning(id_a" not in capsys.readouterr().out and pairs.count() == 36
 
 
+def test_rows_travel_as_small_numbers_with_equal_values_side_by_side(spark):
+    big = 1 << 40
+    rows = [(big + k, m, float(1 + (k + m) % 2), 4 - k, 4) for k in range(4) for m in range(4 - k)]
+    base = spark.createDataFrame(rows, "key long, member long, r double, _popularity long, _n long").selectExpr("*", "1L _need", "true _chosen")
+    packed = packed_rows(base, "key", "member")
+    assert dict(packed.dtypes)["_keys"] == "array<int>"
+    got = {r["_member"]: (r["_values"], r["_keys"]) for r in packed.collect()}
+    assert got == {0: ([1, 1, 2, 2], [1, 3, 2, 4]), 1: ([1, 2, 2], [2, 1, 3]), 2: ([1, 2], [1, 2]), 3: ([2], [1])}
+
+
 def test_pairs_among_some_members(spark):
     rows = spark.createDataFrame([(k, m, float(r)) for m, row in _ratings(3).items() for k, r in row.items()], "key long, member long, r double")
     some = spark.createDataFrame([(3,), (40,), (40,), (999,)], "member long")
