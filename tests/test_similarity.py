@@ -85,6 +85,15 @@ def test_repeated_rows_do_not_change_signatures_and_merge_is_idempotent(spark):
     assert {r.item_id: r.signature for r in again.collect()} == want
 
 
+def test_merging_sends_signatures_whole(spark, capsys):
+    stored, fresh = (spark.createDataFrame(rows, "item_id long, signature array<long>")
+                     for rows in ([(1, [5, 2, 9]), (2, [7, 7, 7])], [(1, [4, 3, 9, 8]), (3, [1, 1, 1])]))
+    merged = J.merge_signatures(stored, fresh)
+    merged.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert {r.item_id: r.signature for r in merged.collect()} == {1: [4, 2, 9, 8], 2: [7, 7, 7], 3: [1, 1, 1]}
+
+
 def test_bands_cut_consecutive_slices_and_keep_a_short_last_band(spark):
     sig = spark.createDataFrame([(1, [10, 11, 12, 13, 14])], "item_id long, signature array<long>")
     got = [(r.band, r.bucket) for r in J.lsh_bands(sig, 2).orderBy("band").collect()]
